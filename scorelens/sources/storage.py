@@ -24,10 +24,8 @@ def shared_dir(spark: SparkSession) -> str:
         return ctx_dir.rstrip("/")
     master = spark.sparkContext.master
     if master.startswith("local"):
-        local = tempfile.mkdtemp(prefix="scorelens-")
-        spark.conf.set("spark.checkpoint.dir", local)
-        spark.sparkContext.setCheckpointDir(local)
-        return local
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="scorelens-"))
+        return spark.sparkContext.getCheckpointDir().rstrip("/")
     raise RuntimeError(
         "set spark.checkpoint.dir to a folder shared by all executors before running jobs that write"
     )

@@ -19,12 +19,13 @@ def data_dir(name: str) -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-    s = build_session("local[4]", app_name="scorelens-tests", shuffle_partitions=4)
+    s = build_session(
+        "local[4]",
+        app_name="scorelens-tests",
+        shuffle_partitions=4,
+        checkpoint_dir=tempfile.mkdtemp(prefix="scorelens-tests-"),
+    )
     s.sparkContext.setLogLevel("ERROR")
-    if not s.conf.get("spark.checkpoint.dir", None):
-        d = tempfile.mkdtemp(prefix="scorelens-tests-")
-        s.conf.set("spark.checkpoint.dir", d)
-        s.sparkContext.setCheckpointDir(d)
     yield s
     s.stop()
 
