@@ -20,20 +20,23 @@ from pyspark.sql import functions as F
 FACTORS = ("model", "category", "difficulty", "criterion", "evaluator")
 
 
+def _level(c):
+    return F.coalesce(c.cast("string"), F.lit("(missing)"))
+
+
 def score_rows(evaluations: DataFrame, responses: DataFrame, prompts: DataFrame) -> DataFrame:
     """Non-null scores with their five factor levels as strings."""
     r = responses.select("response_id", "prompt_id", "model_id")
     p = prompts.select("prompt_id", "category", "difficulty_level")
     j = evaluations.where(F.col("score").isNotNull()).join(r, "response_id").join(p, "prompt_id")
-    lvl = lambda c: F.coalesce(c.cast("string"), F.lit("(missing)"))
     return j.select(
         "response_id",
         F.col("score").cast("double").alias("y"),
-        lvl(F.col("model_id")).alias("model"),
-        lvl(F.lower(F.trim(F.col("category")))).alias("category"),
-        lvl(F.col("difficulty_level")).alias("difficulty"),
-        lvl(F.col("criteria_id")).alias("criterion"),
-        lvl(F.col("evaluator_id")).alias("evaluator"),
+        _level(F.col("model_id")).alias("model"),
+        _level(F.lower(F.trim(F.col("category")))).alias("category"),
+        _level(F.col("difficulty_level")).alias("difficulty"),
+        _level(F.col("criteria_id")).alias("criterion"),
+        _level(F.col("evaluator_id")).alias("evaluator"),
     )
 
 
