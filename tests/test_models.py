@@ -14,7 +14,7 @@ from scorelens.operators import effects as E
 from scorelens.operators import raters as Q
 from scorelens.plans import distributions, raters
 from scorelens.sources.tables import load_table, load_tables
-from tests.builders import models, prompt, response, score, write_tables
+from tests.builders import prompt, score, write_tables
 from tests.conftest import data_dir
 
 
