@@ -77,9 +77,12 @@ def impute_word_counts(responses: DataFrame) -> DataFrame:
 def dedup_evaluations(evaluations: DataFrame) -> DataFrame:
     """One row per (response, evaluator, criterion): the first-inserted (lowest id) row.
 
-    The lowest id per key is a fixed-width hash aggregate that combines map-side; rows are then
-    kept by a semi join on key and id, and exact re-deliveries of the kept row collapse to one.
+    A single aggregation keeps, per key, the row with the lowest id (``min_by``); it combines on the
+    map side, so re-deliveries and a hot key shrink before the one shuffle, and exact copies of the
+    kept row collapse with it.
     """
-    first = evaluations.groupBy(*EVALUATION_KEY).agg(F.min("evaluation_id").alias("evaluation_id"))
-    kept = evaluations.join(first, [*EVALUATION_KEY, "evaluation_id"], "left_semi")
-    return kept.dropDuplicates(["evaluation_id"]).select(*evaluations.columns)
+    others = [c for c in evaluations.columns if c not in EVALUATION_KEY]
+    first = evaluations.groupBy(*EVALUATION_KEY).agg(
+        F.min_by(F.struct(*others), F.col("evaluation_id")).alias("row")
+    )
+    return first.select(*EVALUATION_KEY, "row.*").select(*evaluations.columns)

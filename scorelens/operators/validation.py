@@ -166,5 +166,10 @@ def check_foreign_keys(db: EvalTables) -> DataFrame:
 
 
 def validate_all(db: EvalTables) -> DataFrame:
-    """Every finding of the four table audits, each once."""
-    return _union([check_not_null(db), check_unique(db), check_domains(db), check_foreign_keys(db)]).distinct()
+    """Every finding of the four table audits, each once.
+
+    Required-column and domain rules share one scan per table. Each part is already free of
+    repeats and the parts have different rule names, so their union needs no further shuffle.
+    """
+    row_rules = [_findings(df, t, not_null_rules(t) + domain_rules(t)) for t, df in db.items()]
+    return _union(row_rules + [check_unique(db), check_foreign_keys(db)])

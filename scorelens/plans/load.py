@@ -53,7 +53,10 @@ def _reject_repeats(df: DataFrame, pk: str, key: tuple[str, ...]) -> DataFrame:
     alive = F.col("rule").isNull()
     first = df.where(alive).groupBy(*key).agg(F.min(pk).alias("_first"))
     out = df.join(first, list(key), "left")
-    copies = F.row_number().over(Window.partitionBy(pk, "_alive").orderBy(F.lit(1)))
+    # Only surviving rows are ranked within their id; rejected rows are spread by a row hash so
+    # that, say, many rows with a null id never share one window partition.
+    spread = F.when(F.col("_alive"), F.lit(0)).otherwise(F.xxhash64(*df.columns))
+    copies = F.row_number().over(Window.partitionBy(pk, "_alive", spread).orderBy(F.lit(1)))
     out = out.withColumn("_alive", alive)
     out = out.withColumn(
         "rule",
