@@ -11,8 +11,12 @@ from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from scorelens.schema import PROMPTS
+from scorelens.schema import PRIMARY_KEYS, PROMPTS, SCHEMAS
+
+# Columns that default to the insertion time when a new row omits them.
+DEFAULT_NOW_COLUMNS = ("created_at", "generated_at", "evaluated_at")
 
 EVALUATION_KEY = ("response_id", "evaluator_id", "criteria_id")
 
@@ -33,6 +37,39 @@ def assign_ids(rows: DataFrame, existing: DataFrame, order_by: str, id_col: str,
     return rows.withColumn(id_col, (base + F.col(order_by)).cast("bigint"))
 
 
+def new_rows(
+    spark: SparkSession,
+    existing: DataFrame,
+    table: str,
+    rows: Sequence[dict],
+    now,
+) -> DataFrame:
+    """Rows to append to ``table``: given columns as they are, omitted timestamps set to ``now``,
+    other omitted columns null, and (unless given) ids continuing after the largest existing id
+    in the given order."""
+    schema = SCHEMAS[table]
+    pk = PRIMARY_KEYS[table]
+    names = [f.name for f in schema.fields]
+    unknown = {k for r in rows for k in r} - set(names)
+    if unknown:
+        raise ValueError(f"unknown columns for {table}: {sorted(unknown)}")
+    given = [c for c in names if any(c in r for r in rows)]
+    fields = [f for f in schema.fields if f.name in given]
+    data = [tuple([i + 1] + [r.get(f.name) for f in fields]) for i, r in enumerate(rows)]
+    df = spark.createDataFrame(data, T.StructType([T.StructField("_seq", T.LongType())] + fields))
+    if pk not in given:
+        df = assign_ids(df, existing, "_seq", pk)
+    cols = []
+    for f in schema.fields:
+        if f.name in df.columns:
+            cols.append(F.col(f.name).cast(f.dataType).alias(f.name))
+        elif f.name in DEFAULT_NOW_COLUMNS:
+            cols.append(F.lit(now).cast(f.dataType).alias(f.name))
+        else:
+            cols.append(F.lit(None).cast(f.dataType).alias(f.name))
+    return df.select(*cols)
+
+
 def append_prompts(
     spark: SparkSession,
     prompts: DataFrame,
@@ -43,18 +80,8 @@ def append_prompts(
 
     Ids continue after the largest existing prompt id in the given order.
     """
-    new = spark.createDataFrame(
-        [(i + 1, t, c, d) for i, (t, c, d) in enumerate(rows)],
-        "seq long, prompt_text string, category string, difficulty_level string",
-    )
-    new = assign_ids(new, prompts, "seq", "prompt_id")
-    return new.select(
-        "prompt_id",
-        "prompt_text",
-        "category",
-        "difficulty_level",
-        F.lit(now).cast("timestamp_ntz").alias("created_at"),
-    ).select([F.col(f.name).cast(f.dataType) for f in PROMPTS.fields])
+    keys = ("prompt_text", "category", "difficulty_level")
+    return new_rows(spark, prompts, "prompts", [dict(zip(keys, r)) for r in rows], now)
 
 
 def insert_if_absent(batch: DataFrame, table: DataFrame, key: Iterable[str] = EVALUATION_KEY, order_by: str = "submission_id") -> DataFrame:

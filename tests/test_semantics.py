@@ -152,3 +152,15 @@ def test_report_tiers(spark):
     )
     counts = {r.quality_tier: r.num_responses for r in jobs.quality_tier_counts(spark, db_folder).collect()}
     assert counts == {t: 1 for t in R.QUALITY_TIERS}
+
+
+def test_appended_rows_get_defaults_and_fresh_ids(spark):
+    from scorelens.sources.writes import append_prompts, new_rows
+
+    folder = write_tables(spark, prompts=[prompt(7), prompt(3)], evaluations=[score(40, 1, 1, 1, 5)])
+    now = datetime.datetime(2026, 1, 2, 3, 4, 5)
+    added = append_prompts(spark, load_table(spark, folder, "prompts"), [("a", "x", None), ("a", "x", None)], now).collect()
+    assert [r.prompt_id for r in added] == [8, 9] and all(r.created_at == now for r in added)
+    assert append_prompts(spark, load_table(spark, folder, "prompts"), [], now).count() == 0
+    e = new_rows(spark, load_table(spark, folder, "evaluations"), "evaluations", [{"response_id": 1, "evaluator_id": 2, "criteria_id": 3}], now).first()
+    assert e.evaluation_id == 41 and e.score is None and e.evaluated_at == now
