@@ -50,3 +50,13 @@ def head_to_head_win_rates(spark: SparkSession, folder: str) -> DataFrame:
 def bradley_terry_model_strength(spark: SparkSession, folder: str) -> DataFrame:
     """Bradley-Terry strength per model name."""
     return K.bradley_terry_model_strength(load_tables(spark, folder))
+
+
+def evaluator_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly leniency of each evaluator."""
+    return Q.evaluator_drift(load_table(spark, folder, "evaluations"))
+
+
+def rescore_deltas(spark: SparkSession, folder: str) -> DataFrame:
+    """How often and how much each evaluator changes a score on re-scoring."""
+    return Q.rescore_deltas(load_table(spark, folder, "evaluations"))
