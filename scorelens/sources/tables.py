@@ -57,3 +57,14 @@ def load_tables(spark: SparkSession, folder: str) -> EvalTables:
     return EvalTables(
         **{name: load_table(spark, folder, name) for name in EvalTables.__dataclass_fields__}
     )
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """``df`` split over at least the session's default parallelism before CPU-heavy per-row work.
+
+    A large table already arrives in many splits and is returned as is; a table stored as a few
+    big row groups would otherwise run its per-row work (text shingling, row generation) in one or
+    two tasks.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
