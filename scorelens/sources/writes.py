@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from scorelens.schema import PRIMARY_KEYS, PROMPTS, SCHEMAS
+from scorelens.schema import PRIMARY_KEYS, SCHEMAS
 
 # Columns that default to the insertion time when a new row omits them.
 DEFAULT_NOW_COLUMNS = ("created_at", "generated_at", "evaluated_at")
@@ -93,12 +93,6 @@ def insert_if_absent(batch: DataFrame, table: DataFrame, key: Iterable[str] = EV
     return new.join(first, [*key, order_by], "left_semi").dropDuplicates([order_by])
 
 
-def _all_not_null(cols: Sequence[str]) -> Column:
-    cond = F.lit(True)
-    for c in cols:
-        cond = cond & F.col(c).isNotNull()
-    return cond
-
 
 def append_table(df: DataFrame, path: str) -> None:
     """Append ``df`` to the Parquet table at ``path``."""

@@ -5,7 +5,6 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from scorelens.schema import EVALUATIONS
 from scorelens.sources.tables import conform, table_path
@@ -60,13 +59,3 @@ def run_to_end(writer, checkpoint: str) -> None:
 def source_path(folder: str) -> str:
     """Where the evaluations of ``folder`` are read from."""
     return table_path(folder, "evaluations")
-
-
-def static_responses(spark: SparkSession, folder: str) -> DataFrame:
-    from scorelens.sources.tables import load_table
-
-    return load_table(spark, folder, "ai_responses")
-
-
-def day(col: str) -> F.Column:
-    return F.to_date(F.col(col))
