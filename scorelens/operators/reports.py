@@ -432,3 +432,39 @@ def model_latency_profile(db: EvalTables) -> DataFrame:
         F.col("lo").alias("min_latency_ms"),
         F.col("hi").alias("max_latency_ms"),
     )
+
+
+def review_delay_profile(db: EvalTables) -> DataFrame:
+    """How long after generation responses are scored, per evaluator type: median and 95th
+    percentile hours (from a quantile sketch), re-reviews more than 30 days later, and rows scored
+    before the response was generated (clock skew)."""
+    e = db.evaluations.select("response_id", "evaluator_id", "evaluated_at")
+    r = db.ai_responses.select("response_id", "generated_at")
+    t = db.evaluators.select("evaluator_id", "evaluator_type")
+    j = e.join(r, "response_id").join(t, "evaluator_id", "left")
+    hours = F.timestamp_diff("MICROSECOND", F.col("generated_at"), F.col("evaluated_at")) / 3.6e9
+    j = j.withColumn("hours", hours)
+    return j.groupBy("evaluator_type").agg(
+        F.count(F.lit(1)).alias("num_scores"),
+        F.percentile_approx("hours", 0.5, 10000).alias("median_hours"),
+        F.percentile_approx("hours", 0.95, 10000).alias("p95_hours"),
+        F.count(F.when(F.col("hours") > 24 * 30, 1)).alias("num_late_reviews"),
+        F.count(F.when(F.col("hours") < 0, 1)).alias("num_before_generation"),
+    )
+
+
+def criterion_correlation(db: EvalTables) -> DataFrame:
+    """Pearson correlation between the mean scores a response receives on two criteria, over
+    responses scored on both; pairs are formed per response among its criteria (at most the
+    number of criteria squared per response)."""
+    per = db.evaluations.where(F.col("score").isNotNull()).groupBy("response_id", "criteria_id").agg(
+        F.avg(F.col("score").cast("double")).alias("x")
+    )
+    names = db.evaluation_criteria.select("criteria_id", "criteria_name")
+    per = per.join(names, "criteria_id")
+    a = per.select("response_id", F.col("criteria_name").alias("criterion_a"), F.col("x").alias("xa"))
+    b = per.select("response_id", F.col("criteria_name").alias("criterion_b"), F.col("x").alias("xb"))
+    pairs = a.join(b, "response_id").where(F.col("criterion_a") < F.col("criterion_b"))
+    return pairs.groupBy("criterion_a", "criterion_b").agg(
+        F.count(F.lit(1)).alias("num_responses"), F.corr("xa", "xb").alias("correlation")
+    )

@@ -121,3 +121,13 @@ def score_distribution(spark: SparkSession, folder: str) -> DataFrame:
 def model_latency_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Latency summary per model name."""
     return R.model_latency_profile(load_tables(spark, folder))
+
+
+def review_delay_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Hours from generation to scoring per evaluator type."""
+    return R.review_delay_profile(load_tables(spark, folder))
+
+
+def criterion_correlation(spark: SparkSession, folder: str) -> DataFrame:
+    """Correlation of response scores between pairs of criteria."""
+    return R.criterion_correlation(load_tables(spark, folder))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from scorelens.operators import comparisons as K
 from scorelens.operators import effects as E
 from scorelens.operators import raters as Q
-from scorelens.plans import distributions, raters
+from scorelens.plans import distributions, raters, reports
 from scorelens.sources.tables import load_table, load_tables
 from tests.builders import prompt, score, write_tables
 from tests.conftest import data_dir
@@ -238,3 +238,25 @@ def test_consensus_downweights_an_erratic_evaluator(spark):
     out = Q.consensus_scores(load_table(spark, folder, "evaluations")).toPandas()
     assert len(out) == 30
     assert (out["num_evaluators"] == 3).all()
+
+
+def test_review_delay_profile_against_pandas(spark):
+    folder = data_dir("sf0.01")
+    db = load_tables(spark, folder)
+    got = {r.evaluator_type: r for r in reports.review_delay_profile(spark, folder).collect()}
+    j = (
+        db.evaluations.select("response_id", "evaluator_id", "evaluated_at")
+        .join(db.ai_responses.select("response_id", "generated_at"), "response_id")
+        .join(db.evaluators.select("evaluator_id", "evaluator_type"), "evaluator_id", "left")
+        .toPandas()
+    )
+    j["hours"] = (j["evaluated_at"] - j["generated_at"]).dt.total_seconds() / 3600
+    for kind, grp in j.groupby(j["evaluator_type"].fillna("<null>")):
+        r = got[None if kind == "<null>" else kind]
+        assert r.num_scores == len(grp)
+        assert r.num_late_reviews == int((grp["hours"] > 720).sum())
+        assert r.num_before_generation == int((grp["hours"] < 0).sum())
+        values = np.sort(grp["hours"].to_numpy())
+        rank = np.searchsorted(values, r.median_hours, "right")
+        assert abs(rank - 0.5 * len(values)) <= 0.01 * len(values) + 1
+
