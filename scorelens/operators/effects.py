@@ -5,18 +5,24 @@ move scores, and by how much.
 squares over the non-null scores. Rows are first reduced to one cell per distinct combination of
 levels (count, score total, squared total); the normal equations are then sums over cells of
 products of their (at most five) levels, so their size is the number of levels squared no matter
-how many scores there are. They are solved in one task with a tiny ridge term, and each factor's
-effects are centred to a count-weighted mean of zero, the mean moving into the intercept.
+how many scores there are. They are solved with a tiny ridge term (densely in one task for up to a
+few thousand levels, otherwise by distributed conjugate gradients), and each factor's effects are
+centred to a count-weighted mean of zero, the mean moving into the intercept.
 Categories are compared after trimming spaces and lower-casing; a missing level is its own level.
 """
 
 from __future__ import annotations
 
+import uuid
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from scorelens.operators.solvers import conjugate_gradient
+from scorelens.sources.storage import shared_dir
+
 FACTORS = ("model", "category", "difficulty", "criterion", "evaluator")
 
 
@@ -102,12 +108,50 @@ def solve_effects(pdf: pd.DataFrame, ridge: float = 1e-6) -> pd.DataFrame:
     return out
 
 
-def fit_score_effects(rows: DataFrame) -> DataFrame:
-    """Effects per factor level (and the intercept) fitted on ``score_rows`` output."""
-    system = _normal_equations(rows)
+def fit_score_effects(rows: DataFrame, max_dense: int = 4000, ridge: float = 1e-6) -> DataFrame:
+    """Effects per factor level (and the intercept) fitted on ``score_rows`` output.
+
+    Up to ``max_dense`` levels the normal equations are solved densely in one task; beyond that by
+    distributed conjugate gradients over the stored equation entries.
+    """
+    spark = rows.sparkSession
+    path = f"{shared_dir(spark)}/effects-{uuid.uuid4().hex}/system.parquet"
+    _normal_equations(rows).write.parquet(path)
+    system = spark.read.parquet(path)
+    if system.where(F.col("kind") == "first").count() > max_dense:
+        return _fit_distributed(system, ridge)
     return system.groupBy(F.lit(1).alias("g")).applyInPandas(
-        lambda pdf: solve_effects(pdf), "factor string, level string, effect double, num_scores bigint"
+        lambda pdf: solve_effects(pdf, ridge), "factor string, level string, effect double, num_scores bigint"
+    )
+
+
+def _fit_distributed(system: DataFrame, ridge: float) -> DataFrame:
+    """Conjugate-gradient solution of the normal equations, then per-factor centring."""
+    key = F.concat_ws("\u0001", F.col("fa"), F.col("la"))
+    first = system.where(F.col("kind") == "first").select(key.alias("i"), "fa", "la", "n", "sy")
+    total = system.where(F.col("kind") == "total").select(F.lit("").alias("i"), "n", "sy")
+    cross = system.where(F.col("kind") == "cross").select(
+        key.alias("i"), F.concat_ws("\u0001", F.col("fb"), F.col("lb")).alias("j"), F.col("n").alias("a")
+    )
+    entries = (
+        cross.unionByName(first.select("i", F.lit("").alias("j"), F.col("n").alias("a")))
+        .unionByName(first.select(F.lit("").alias("i"), F.col("i").alias("j"), F.col("n").alias("a")))
+        .unionByName(total.select("i", F.lit("").alias("j"), F.col("n").alias("a")))
+        .unionByName(first.select("i", F.col("i").alias("j"), F.lit(ridge).alias("a")))
+        .unionByName(total.select("i", F.lit("").alias("j"), F.lit(ridge).alias("a")))
+    )
+    rhs = first.select("i", F.col("sy").alias("b")).unionByName(total.select("i", F.col("sy").alias("b")))
+    beta = conjugate_gradient(entries, rhs)
+    levels = first.join(beta, "i").select(F.col("fa").alias("factor"), F.col("la").alias("level"), F.col("x").alias("effect"), "n")
+    means = levels.groupBy("factor").agg((F.sum(F.col("effect") * F.col("n")) / F.sum("n")).alias("m"))
+    intercept = beta.where(F.col("i") == "").select("x").scalar() + means.agg(F.sum("m")).scalar()
+    centred = levels.join(means, "factor").select(
+        "factor", "level", (F.col("effect") - F.col("m")).alias("effect"), F.col("n").cast("bigint").alias("num_scores")
+    )
+    head = total.select(
+        F.lit("intercept").alias("factor"), F.lit("").alias("level"), intercept.alias("effect"), F.col("n").cast("bigint").alias("num_scores")
     )
+    return head.unionByName(centred)
 
 
 def predict(rows: DataFrame, effects: DataFrame) -> DataFrame:

@@ -78,6 +78,10 @@ def test_bias_calibration_matches_least_squares(spark):
     assert set(got) == set(want)
     for e in want:
         assert abs(got[e] - want[e]) < 1e-6
+    # The distributed solver gives the same answer.
+    cg = {r.evaluator_id: r.bias for r in Q.evaluator_bias_calibration(load_table(spark, folder, "evaluations"), max_dense=0).collect()}
+    for e in want:
+        assert abs(cg[e] - want[e]) < 1e-6
 
 
 def _brute_bradley_terry(wins: np.ndarray) -> np.ndarray:
@@ -260,3 +264,20 @@ def test_review_delay_profile_against_pandas(spark):
         rank = np.searchsorted(values, r.median_hours, "right")
         assert abs(rank - 0.5 * len(values)) <= 0.01 * len(values) + 1
 
+
+
+def test_score_effects_distributed_solver_matches_dense(spark):
+    rng = np.random.default_rng(5)
+    data = []
+    for k in range(400):
+        m, c, d_, q, e = k % 3, (k // 3) % 2, (k // 7) % 2, (k // 11) % 2, (k // 5) % 4
+        y = 5 + 0.8 * m - 0.5 * c + 0.3 * d_ + 0.2 * q - 0.4 * (e == 2) + rng.normal(0, 0.3)
+        data.append((k, float(y), str(m), f"cat{c}", ("easy", "hard")[d_], str(q), str(e)))
+    rows = spark.createDataFrame(
+        data, "response_id long, y double, model string, category string, difficulty string, criterion string, evaluator string"
+    )
+    dense = {(r.factor, r.level): r.effect for r in E.fit_score_effects(rows).collect()}
+    spread_out = {(r.factor, r.level): r.effect for r in E.fit_score_effects(rows, max_dense=0).collect()}
+    assert set(dense) == set(spread_out)
+    for k, v in dense.items():
+        assert abs(spread_out[k] - v) < 1e-4, k
