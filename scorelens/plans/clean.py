@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scorelens.operators import cleaning as C
-from scorelens.sources.storage import new_output_dir
+from scorelens.sources.storage import new_output_dir, write_all
 from scorelens.sources.tables import EvalTables, load_table, load_tables, table_path
 
 CLEANED_TABLES = ("prompts", "ai_responses", "evaluations")
@@ -31,9 +31,8 @@ def clean_tables(spark: SparkSession, db: EvalTables, work_dir: str) -> EvalTabl
 
 
 def write_tables(db: EvalTables, folder: str) -> None:
-    """Write all six tables under ``folder``."""
-    for name, df in db.items():
-        df.write.mode("errorifexists").parquet(table_path(folder, name))
+    """Write all six tables under ``folder``, as concurrent jobs."""
+    write_all((df, table_path(folder, name)) for name, df in db.items())
 
 
 def run_clean(spark: SparkSession, folder: str, out_dir: str | None = None) -> tuple[str, DataFrame]:

@@ -10,9 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from scorelens.operators.reports import rank_models_in_category
+from scorelens.operators.validation import validate_all
 from scorelens.plans.clean import run_clean
-from scorelens.plans.validate import write_findings
-from scorelens.sources.storage import new_output_dir
+from scorelens.sources.storage import new_output_dir, write_all
 from scorelens.sources.tables import load_tables
 
 
@@ -20,9 +20,10 @@ def run_end_to_end(spark: SparkSession, folder: str, out_dir: str) -> dict[str,
     """Run clean, audit and ranking into ``out_dir``; return the paths written."""
     cleaned, _ = run_clean(spark, folder, f"{out_dir}/clean")
     findings = f"{out_dir}/audit/findings.parquet"
-    write_findings(spark, cleaned, findings)
     ranking = f"{out_dir}/report/category_ranking.parquet"
-    rank_models_in_category(load_tables(spark, cleaned)).write.mode("errorifexists").parquet(ranking)
+    db = load_tables(spark, cleaned)
+    # The audit and the ranking both read the cleaned tables and run as concurrent jobs.
+    write_all([(validate_all(db), findings), (rank_models_in_category(db), ranking)])
     return {"cleaned": cleaned, "findings": findings, "ranking": ranking}
 
 

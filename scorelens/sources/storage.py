@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import SparkSession
 
@@ -34,3 +35,19 @@ def shared_dir(spark: SparkSession) -> str:
 def new_output_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder under the shared folder for one run of ``job``."""
     return f"{shared_dir(spark)}/{job}/{uuid.uuid4().hex}"
+
+
+def write_all(writes, max_parallel: int = 6) -> None:
+    """Run independent table writes as concurrent Spark jobs.
+
+    ``writes`` is a list of (DataFrame, path). Each write is its own job; submitting them together
+    lets small tables share the cluster instead of queueing one after another. All writes finish
+    (or the first error is raised) before this returns.
+    """
+    writes = list(writes)
+    if not writes:
+        return
+    with ThreadPoolExecutor(max_workers=min(max_parallel, len(writes))) as pool:
+        futures = [pool.submit(lambda d, p: d.write.mode("errorifexists").parquet(p), df, path) for df, path in writes]
+        for f in futures:
+            f.result()
