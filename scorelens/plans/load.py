@@ -10,6 +10,7 @@ Children are checked against the accepted parents read back from storage.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -67,35 +68,56 @@ def _reject_repeats(df: DataFrame, pk: str, key: tuple[str, ...]) -> DataFrame:
     return out.drop("_first", "_alive")
 
 
+# Tables in dependency waves: each wave's parents are all in earlier waves.
+LOAD_WAVES = (
+    ("llm_models", "prompts", "evaluators", "evaluation_criteria"),
+    ("ai_responses",),
+    ("evaluations",),
+)
+
+
+def _load_one(spark: SparkSession, folder: str, out_dir: str, table: str, accepted: dict[str, DataFrame]) -> DataFrame:
+    """Classify and write one table against already accepted parents; return its counts row."""
+    raw = load_table(spark, folder, table)
+    staged = f"{out_dir}/staging/{table}"
+    classify(raw, table, accepted).withColumn(
+        "status", F.when(F.col("rule").isNull(), F.lit("accepted")).otherwise(F.lit("rejected"))
+    ).write.mode("errorifexists").partitionBy("status").parquet(staged)
+    rows = spark.read.parquet(staged)
+    good = rows.where(F.col("status") == "accepted").drop("status", "rule")
+    good.write.mode("errorifexists").parquet(f"{out_dir}/accepted/{table}.parquet")
+    rows.where(F.col("status") == "rejected").select(
+        F.lit(table).alias("table_name"),
+        "rule",
+        F.col(PRIMARY_KEYS[table]).cast("bigint").alias("row_id"),
+        F.to_json(F.struct(*raw.columns)).alias("record"),
+    ).write.mode("errorifexists").parquet(f"{out_dir}/rejected/{table}.parquet")
+    return rows.groupBy().agg(
+        F.count(F.lit(1)).alias("rows_read"),
+        F.count(F.when(F.col("status") == "accepted", 1)).alias("rows_accepted"),
+        F.count(F.when(F.col("status") == "rejected", 1)).alias("rows_rejected"),
+    ).select(F.lit(table).alias("table_name"), "rows_read", "rows_accepted", "rows_rejected")
+
+
 def run_load(spark: SparkSession, folder: str, out_dir: str) -> DataFrame:
-    """Load, classify and write every table; return per-table counts."""
+    """Load, classify and write every table, parents first; return per-table counts.
+
+    Tables of one dependency wave run as concurrent jobs. Accepted rows land in
+    ``accepted/<table>.parquet`` and all rejected rows, with table name and rule, in
+    ``quarantine.parquet``.
+    """
     accepted: dict[str, DataFrame] = {}
-    counts = []
-    for table in CORE_TABLES:
-        raw = load_table(spark, folder, table)
-        staged = f"{out_dir}/staging/{table}"
-        classify(raw, table, accepted).withColumn(
-            "status", F.when(F.col("rule").isNull(), F.lit("accepted")).otherwise(F.lit("rejected"))
-        ).write.mode("errorifexists").partitionBy("status").parquet(staged)
-        rows = spark.read.parquet(staged)
-        good = rows.where(F.col("status") == "accepted").drop("status", "rule")
-        good.write.mode("errorifexists").parquet(f"{out_dir}/accepted/{table}.parquet")
-        accepted[table] = spark.read.parquet(f"{out_dir}/accepted/{table}.parquet")
-        bad = rows.where(F.col("status") == "rejected")
-        bad.select(
-            F.lit(table).alias("table_name"),
-            "rule",
-            F.col(PRIMARY_KEYS[table]).cast("bigint").alias("row_id"),
-            F.to_json(F.struct(*raw.columns)).alias("record"),
-        ).write.mode("append").parquet(f"{out_dir}/quarantine.parquet")
-        counts.append(
-            rows.groupBy().agg(
-                F.count(F.lit(1)).alias("rows_read"),
-                F.count(F.when(F.col("status") == "accepted", 1)).alias("rows_accepted"),
-                F.count(F.when(F.col("status") == "rejected", 1)).alias("rows_rejected"),
-            ).select(F.lit(table).alias("table_name"), "rows_read", "rows_accepted", "rows_rejected")
-        )
-    return reduce(lambda a, b: a.unionByName(b), counts)
+    counts: dict[str, DataFrame] = {}
+    for wave in LOAD_WAVES:
+        with ThreadPoolExecutor(max_workers=len(wave)) as pool:
+            done = {t: pool.submit(_load_one, spark, folder, out_dir, t, dict(accepted)) for t in wave}
+            for t, fut in done.items():
+                counts[t] = fut.result()
+        for t in wave:
+            accepted[t] = spark.read.parquet(f"{out_dir}/accepted/{t}.parquet")
+    rejected = [spark.read.parquet(f"{out_dir}/rejected/{t}.parquet") for t in CORE_TABLES]
+    reduce(lambda a, b: a.unionByName(b), rejected).write.mode("errorifexists").parquet(f"{out_dir}/quarantine.parquet")
+    return reduce(lambda a, b: a.unionByName(b), [counts[t] for t in CORE_TABLES])
 
 
 def load_evaluation_tables(spark: SparkSession, folder: str) -> DataFrame:
