@@ -107,7 +107,7 @@ def run_ingest(spark: SparkSession, folder: str, state_dir: str) -> DataFrame:
     staged.select("batch_id").distinct().write.mode("append").parquet(log_path)
     out = spark.read.parquet(added_path)
     return out.select(
-        "submission_id", "batch_id", *EVALUATION_KEY, "score", "evaluated_at", "evaluation_id"
+        "submission_id", F.col("batch_id").cast("bigint").alias("batch_id"), *EVALUATION_KEY, "score", "evaluated_at", "evaluation_id"
     )
 
 
