@@ -9,6 +9,8 @@ from __future__ import annotations
 import argparse
 import inspect
 
+from pyspark.sql import DataFrame
+
 from scorelens.plans import clean, distributions, end_to_end, generate, ingest, load, raters, refresh, reports, tables, validate
 from scorelens.session import build_session
 from scorelens.streaming import jobs as streaming
@@ -23,8 +25,10 @@ def jobs() -> dict:
         for name, fn in vars(module).items():
             if name.startswith("_") or not inspect.isfunction(fn) or fn.__module__ != module.__name__:
                 continue
-            params = list(inspect.signature(fn).parameters)
-            if params[:2] == ["spark", "folder"]:
+            params = list(inspect.signature(fn).parameters.values())
+            rest_defaulted = all(p.default is not inspect.Parameter.empty for p in params[2:])
+            returns_frame = inspect.signature(fn).return_annotation in ("DataFrame", DataFrame)
+            if [p.name for p in params[:2]] == ["spark", "folder"] and rest_defaulted and returns_frame:
                 found[name] = fn
     return found
 
