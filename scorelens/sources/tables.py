@@ -1,9 +1,8 @@
 """Typed scans of the evaluation tables.
 
 Tables are stored as Parquet, one dataset per table named ``<table>.parquet`` under a folder.
-Every scan selects the declared columns with their declared types, so a file written with wider
-or narrower physical types still reads with the schema the operators expect; Catalyst prunes
-unused columns and pushes filters into the Parquet reader.
+Every scan reads with the declared schema and selects the declared columns with their declared
+types; Catalyst prunes unused columns and pushes filters into the Parquet reader.
 """
 
 from __future__ import annotations
@@ -28,8 +27,13 @@ def conform(df: DataFrame, name: str) -> DataFrame:
 
 
 def load_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Typed scan of one stored table; no row is dropped, added or changed."""
-    return conform(spark.read.parquet(table_path(folder, name)), name)
+    """Typed scan of one stored table; no row is dropped, added or changed.
+
+    The declared schema is handed to the reader, so planning a query reads no file footers (about a
+    second per query on six tables). Stored columns must have the declared physical types or ones
+    the Parquet reader widens to them (such as int to bigint).
+    """
+    return conform(spark.read.schema(SCHEMAS[name]).parquet(table_path(folder, name)), name)
 
 
 @dataclass(frozen=True)
