@@ -20,19 +20,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scorelens.schema import SCORE_MAX, SCORE_MIN
-from scorelens.sources.storage import new_output_dir
+from scorelens.sources.storage import new_output_dir, path_exists
 from scorelens.sources.tables import load_table
 from scorelens.sources.writes import EVALUATION_KEY, assign_ids as _assign_ids, insert_if_absent as _insert_if_absent
 
 REJECT_REASONS = ("score_range", "unknown_response", "unknown_evaluator", "unknown_criterion", "existing_key", "repeated_key")
 
 
-def _exists(path: str, spark: SparkSession) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
 def classify_submissions(
     batches: DataFrame, evaluations: DataFrame, responses: DataFrame, evaluators: DataFrame, criteria: DataFrame
 ) -> DataFrame:
@@ -72,16 +66,16 @@ def run_ingest(spark: SparkSession, folder: str, state_dir: str) -> DataFrame:
     evaluations = load_table(spark, folder, "evaluations")
     added_path, quarantine_path, log_path = (f"{state_dir}/added", f"{state_dir}/quarantine", f"{state_dir}/committed")
     base_path = f"{state_dir}/base"
-    if not _exists(base_path, spark):
+    if not path_exists(spark, base_path):
         evaluations.agg(F.coalesce(F.max("evaluation_id"), F.lit(0)).cast("bigint").alias("base")).write.mode(
             "overwrite"
         ).parquet(base_path)
     base = spark.read.parquet(base_path).scalar()
-    committed = spark.read.parquet(log_path) if _exists(log_path, spark) else spark.createDataFrame([], "batch_id bigint")
+    committed = spark.read.parquet(log_path) if path_exists(spark, log_path) else spark.createDataFrame([], "batch_id bigint")
     pending = batches.join(committed, "batch_id", "left_anti")
     previous = (
         spark.read.parquet(added_path).join(committed, "batch_id", "left_semi")
-        if _exists(added_path, spark)
+        if path_exists(spark, added_path)
         else None
     )
     known = evaluations.select(*EVALUATION_KEY)

@@ -16,8 +16,7 @@ from pyspark.sql import functions as F
 
 from scorelens.functions.scores import SUM_COLUMNS, merge_sums
 from scorelens.operators.reports import response_sums, summary_from_sums, with_prompt
-from scorelens.plans.ingest import _exists
-from scorelens.sources.storage import new_output_dir
+from scorelens.sources.storage import new_output_dir, path_exists
 from scorelens.sources.tables import EvalTables, load_tables
 
 SUMMARY_KEYS = ("model_name", "category", "criteria_name")
@@ -42,7 +41,7 @@ def refresh_summary(spark: SparkSession, folder: str, state_dir: str, slice_widt
     log_path = f"{state_dir}/progress"
     done = 0
     last_version = None
-    if _exists(log_path, spark):
+    if path_exists(spark, log_path):
         progress = spark.read.parquet(log_path).orderBy(F.col("upper").desc()).first()
         done, last_version = int(progress["upper"]), progress["version"]
     top = db.evaluations.agg(F.max("evaluation_id")).first()[0] or 0

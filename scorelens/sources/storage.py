@@ -51,3 +51,10 @@ def write_all(writes, max_parallel: int = 6) -> None:
         futures = [pool.submit(lambda d, p: d.write.mode("errorifexists").parquet(p), df, path) for df, path in writes]
         for f in futures:
             f.result()
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists, on whatever file system it names."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
