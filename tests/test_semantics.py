@@ -164,3 +164,19 @@ def test_appended_rows_get_defaults_and_fresh_ids(spark):
     assert append_prompts(spark, load_table(spark, folder, "prompts"), [], now).count() == 0
     e = new_rows(spark, load_table(spark, folder, "evaluations"), "evaluations", [{"response_id": 1, "evaluator_id": 2, "criteria_id": 3}], now).first()
     assert e.evaluation_id == 41 and e.score is None and e.evaluated_at == now
+
+
+def test_counts_add_up_on_odd_rows(spark):
+    from tests.conftest import data_dir
+
+    folder = data_dir("odd")
+    db = load_tables(spark, folder)
+    joined = (
+        db.evaluations.join(db.ai_responses, "response_id").join(db.llm_models, "model_id").join(db.prompts, "prompt_id")
+    )
+    summary = jobs.model_performance_summary(spark, folder).agg({"num_evaluations": "sum"}).first()[0]
+    assert summary == joined.join(db.evaluation_criteria, "criteria_id").count()
+    per_model = db.evaluations.join(db.ai_responses, "response_id").join(db.llm_models, "model_id").count()
+    assert jobs.score_distribution(spark, folder).agg({"num_scores": "sum"}).first()[0] == per_model
+    assert table_jobs.prompt_distribution(spark, folder).agg({"num_prompts": "sum"}).first()[0] == db.prompts.count()
+    assert jobs.model_leaderboard(spark, folder).agg({"num_evaluations": "sum"}).first()[0] == per_model
