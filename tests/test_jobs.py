@@ -167,3 +167,21 @@ def test_bulk_dataset_sizes(spark):
     assert abs(got["evaluations"] - 0.15 * combos) < 5 * np.sqrt(combos * 0.15 * 0.85)
     prompts = load_table(spark, out, "prompts").toPandas()
     assert prompts["prompt_text"].duplicated().sum() == 12
+
+
+def test_bulk_dataset_is_identical_across_partition_counts(spark):
+    folder = data_dir("sf0.001")
+    outs = []
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        for parts in ("2", "9"):
+            spark.conf.set("spark.sql.shuffle.partitions", parts)
+            out = tempfile.mkdtemp(prefix="scorelens-bulk-")
+            generate.build_dataset(spark, folder, out, n_prompts=150, k_copies=6, seed=9).collect()
+            outs.append(out)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    for name in ("evaluators", "prompts", "ai_responses", "evaluations"):
+        a = rows(spark.read.parquet(table_path(outs[0], name)).collect())
+        b = rows(spark.read.parquet(table_path(outs[1], name)).collect())
+        assert a == b, name
