@@ -30,17 +30,23 @@ REJECT_REASONS = ("score_range", "unknown_response", "unknown_evaluator", "unkno
 def classify_submissions(
     batches: DataFrame, evaluations: DataFrame, responses: DataFrame, evaluators: DataFrame, criteria: DataFrame
 ) -> DataFrame:
-    """Each distinct submission with ``reason`` (null when it is to be added)."""
+    """Each distinct submission with ``reason`` (null when it is to be added).
+
+    Pending batches are small next to evaluations and responses, so the large tables are only
+    filtered by semi joins against the keys the batches name (the batch keys are the side Spark
+    can broadcast); the large tables are scanned but never shuffled.
+    """
     subs = batches.dropDuplicates(["submission_id"])
 
-    def flag(df: DataFrame, keys: DataFrame, col: str, mark: str) -> DataFrame:
-        return df.join(keys.select(col).distinct().withColumn(mark, F.lit(True)), col, "left")
+    def flag(df: DataFrame, table: DataFrame, cols: list[str], mark: str) -> DataFrame:
+        wanted = df.select(*cols).distinct()
+        found = table.select(*cols).join(wanted, cols, "left_semi").distinct().withColumn(mark, F.lit(True))
+        return df.join(found, cols, "left")
 
-    subs = flag(subs, responses, "response_id", "_r")
-    subs = flag(subs, evaluators, "evaluator_id", "_e")
-    subs = flag(subs, criteria, "criteria_id", "_c")
-    existing = evaluations.select(*EVALUATION_KEY).distinct().withColumn("_x", F.lit(True))
-    subs = subs.join(existing, list(EVALUATION_KEY), "left")
+    subs = flag(subs, responses, ["response_id"], "_r")
+    subs = flag(subs, evaluators, ["evaluator_id"], "_e")
+    subs = flag(subs, criteria, ["criteria_id"], "_c")
+    subs = flag(subs, evaluations, list(EVALUATION_KEY), "_x")
     reason = (
         F.when(F.col("score").isNotNull() & ~F.col("score").between(SCORE_MIN, SCORE_MAX), "score_range")
         .when(F.col("_r").isNull(), "unknown_response")
