@@ -88,7 +88,10 @@ def insert_if_absent(batch: DataFrame, table: DataFrame, key: Iterable[str] = EV
     """Batch rows whose key is absent from ``table``; among batch rows sharing a new key, the one
     with the lowest ``order_by`` (exact copies count once)."""
     key = list(key)
-    new = batch.join(table.select(*key), key, "left_anti")
+    # Only stored keys that the batch names matter; finding them with a semi join against the
+    # (small) batch keys scans the stored table without shuffling it.
+    named = table.select(*key).join(batch.select(*key).distinct(), key, "left_semi").distinct()
+    new = batch.join(named, key, "left_anti")
     first = new.groupBy(*key).agg(F.min(order_by).alias(order_by))
     return new.join(first, [*key, order_by], "left_semi").dropDuplicates([order_by])
 

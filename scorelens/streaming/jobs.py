@@ -103,32 +103,38 @@ def quarantine_reason(df: DataFrame) -> F.Column:
 
 
 def run_score_quarantine(spark: SparkSession, source: str, tables: str, state: str, max_files: int | None = None) -> DataFrame:
-    """Split the stream into a clean evaluations sink and a quarantine with reasons."""
+    """Split the stream into a clean evaluations sink and a quarantine with reasons.
+
+    Lookups run inside each micro-batch: the batch's keys are small, so the response, evaluator
+    and criterion tables are only filtered by semi joins against them, never shuffled per batch.
+    """
     stream = unique_evaluations(evaluation_stream(spark, source, max_files))
     columns = stream.columns
-
-    def keys(table: str, col: str, mark: str) -> DataFrame:
-        return load_table(spark, tables, table).select(col).distinct().withColumn(mark, F.lit(True))
-
-    flagged = (
-        stream.join(keys("ai_responses", "response_id", "_response"), "response_id", "left")
-        .join(keys("evaluators", "evaluator_id", "_evaluator"), "evaluator_id", "left")
-        .join(keys("evaluation_criteria", "criteria_id", "_criterion"), "criteria_id", "left")
-    )
-    flagged = flagged.withColumn("reason", quarantine_reason(flagged)).select(*columns, "reason")
+    parents = {
+        "response_id": load_table(spark, tables, "ai_responses").select("response_id"),
+        "evaluator_id": load_table(spark, tables, "evaluators").select("evaluator_id"),
+        "criteria_id": load_table(spark, tables, "evaluation_criteria").select("criteria_id"),
+    }
+    marks = {"response_id": "_response", "evaluator_id": "_evaluator", "criteria_id": "_criterion"}
     valid_path, quarantine_path = f"{state}/valid", f"{state}/quarantine"
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
-        batch.where(F.col("reason").isNull()).select(*columns).write.mode("overwrite").parquet(
+        flagged = batch
+        for col, table in parents.items():
+            found = table.join(batch.select(col).distinct(), col, "left_semi").distinct().withColumn(marks[col], F.lit(True))
+            flagged = flagged.join(found, col, "left")
+        flagged = flagged.withColumn("reason", quarantine_reason(flagged)).select(*columns, "reason").persist()
+        flagged.where(F.col("reason").isNull()).select(*columns).write.mode("overwrite").parquet(
             f"{valid_path}/batch={batch_id}"
         )
-        batch.where(F.col("reason").isNotNull()).select("evaluation_id", "reason").write.mode("overwrite").parquet(
+        flagged.where(F.col("reason").isNotNull()).select("evaluation_id", "reason").write.mode("overwrite").parquet(
             f"{quarantine_path}/batch={batch_id}"
         )
+        flagged.unpersist()
         batch.unpersist()
 
-    run_to_end(flagged.writeStream.foreachBatch(write), f"{state}/checkpoint")
+    run_to_end(stream.writeStream.foreachBatch(write), f"{state}/checkpoint")
     return spark.read.schema("evaluation_id bigint, reason string").parquet(quarantine_path).select("evaluation_id", "reason")
 
 
