@@ -4,10 +4,10 @@ Each job has a ``run_*`` function that processes whatever is available in a sour
 state folder (checkpoint plus result tables) and can be called again later to continue, and a
 ``(spark, folder)`` function that streams a stored table from scratch into a new state folder.
 
-Aggregating jobs keep additive sums in the state store and write the complete, small result
-(one row per model name, or per model and day) on every micro-batch; running values over days are
-recomputed from those per-day sums in the batch function, so a late score revises its day and
-every later running value. Row-level sinks write each micro-batch to its own folder, replaced on
+The leaderboard and running-score jobs write each micro-batch's additive sums (per model name, or
+per model and day) to their own folder and merge all folders when read, so a late score revises
+its day and every later running value; the daily volume keeps its sums in the state store and
+writes the complete, small result on every micro-batch. Row-level sinks write each micro-batch to its own folder, replaced on
 replay, so a batch retried after a failure is not written twice.
 """
 
@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scorelens.functions.scores import rounded_mean, score_sums
+from scorelens.functions.scores import merge_sums, rounded_mean, score_sums
 from scorelens.operators.reports import running_from_daily
 from scorelens.schema import SCORE_MAX, SCORE_MIN
 from scorelens.sources.storage import new_output_dir
@@ -32,35 +32,45 @@ from scorelens.streaming.common import (
 QUARANTINE_REASONS = ("score_range", "unknown_response", "unknown_evaluator", "unknown_criterion")
 
 
-def _scored_with_models(spark: SparkSession, stream: DataFrame, tables: str) -> DataFrame:
+def _batch_sums_by_model(spark: SparkSession, tables: str, keys: list[str], path: str):
+    """A ``foreachBatch`` function writing one micro-batch's score sums per ``keys`` to
+    ``path/batch=<id>``, replacing that folder if the batch is replayed.
+
+    Responses are looked up only for the response ids the batch names (a semi join against the
+    batch's keys), so the response table is scanned but not shuffled per micro-batch.
+    """
     responses = load_table(spark, tables, "ai_responses").select("response_id", "model_id", "generated_at")
     models = load_table(spark, tables, "llm_models").select("model_id", "model_name")
-    return stream.join(responses, "response_id").join(models, "model_id")
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        per_response = batch.groupBy("response_id").agg(*score_sums())
+        named = responses.join(per_response.select("response_id"), "response_id", "left_semi")
+        joined = per_response.join(named, "response_id").join(models, "model_id")
+        joined = joined.withColumn("response_date", F.to_date("generated_at"))
+        joined.groupBy(*keys).agg(*merge_sums()).write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
+
+    return write
+
+
+def _stream_sums(spark: SparkSession, source: str, tables: str, state: str, keys: list[str], max_files: int | None) -> DataFrame:
+    """Run the deduplicated stream into per-batch sums and merge them over all batches so far."""
+    stream = unique_evaluations(evaluation_stream(spark, source, max_files))
+    path = f"{state}/batch_sums"
+    run_to_end(stream.writeStream.foreachBatch(_batch_sums_by_model(spark, tables, keys, path)), f"{state}/checkpoint")
+    return spark.read.parquet(path).groupBy(*keys).agg(*merge_sums())
 
 
 def run_model_leaderboard(spark: SparkSession, source: str, tables: str, state: str, max_files: int | None = None) -> DataFrame:
     """Stream ``source`` into the leaderboard kept under ``state``; return the current result."""
-    stream = unique_evaluations(evaluation_stream(spark, source, max_files))
-    agg = _scored_with_models(spark, stream, tables).groupBy("model_name").agg(*score_sums())
-    result = f"{state}/result"
-    run_to_end(agg.writeStream.outputMode("complete").foreachBatch(overwrite_each_batch(result)), f"{state}/checkpoint")
-    return spark.read.parquet(result).select(
+    sums = _stream_sums(spark, source, tables, state, ["model_name"], max_files)
+    return sums.select(
         "model_name", rounded_mean().alias("avg_score"), F.col("n_rows").cast("bigint").alias("num_evaluations")
     )
 
 
 def run_running_model_score(spark: SparkSession, source: str, tables: str, state: str, max_files: int | None = None) -> DataFrame:
     """Stream ``source`` into per (model name, response date) sums; return daily and running means."""
-    stream = unique_evaluations(evaluation_stream(spark, source, max_files))
-    daily = (
-        _scored_with_models(spark, stream, tables)
-        .withColumn("response_date", F.to_date("generated_at"))
-        .groupBy("model_name", "response_date")
-        .agg(*score_sums())
-    )
-    result = f"{state}/daily_sums"
-    run_to_end(daily.writeStream.outputMode("complete").foreachBatch(overwrite_each_batch(result)), f"{state}/checkpoint")
-    return running_from_daily(spark.read.parquet(result))
+    return running_from_daily(_stream_sums(spark, source, tables, state, ["model_name", "response_date"], max_files))
 
 
 def run_daily_evaluation_volume(spark: SparkSession, source: str, tables: str, state: str, max_files: int | None = None) -> DataFrame:
