@@ -60,12 +60,17 @@ def source_rates(docs: DataFrame, weights: DataFrame | None = None, exponent: fl
 
 
 def mix_sources(
-    docs: DataFrame, weights: DataFrame | None = None, exponent: float = 0.7, by: str = "source", seed: int = 17
+    docs: DataFrame,
+    weights: DataFrame | None = None,
+    exponent: float = 0.7,
+    by: str = "source",
+    seed: int = 17,
+    copy_column: str | None = "copy",
 ) -> DataFrame:
     """The documents repeated to the target weights of their sources, in random order.
 
-    ``docs`` has ``doc_id``, ``text`` and ``by``. All its columns are kept, and ``copy`` (from 1) numbers the copies of a document; an input
-    column of that name is replaced. A null source is a source of its own. Sources without text, or
+    ``docs`` has ``doc_id``, ``text`` and ``by``. All its columns are kept. ``copy_column``, unless it is None,
+    numbers the copies of a document from 1 and replaces an input column of that name. A null source is a source of its own. Sources without text, or
     without a weight, disappear. Equal rows draw the same number of copies.
 
     The rates have one row per source. They are stored first, so that Spark sees their size and
@@ -75,7 +80,7 @@ def mix_sources(
     path = new_output_dir(spark, "source-rates")
     source_rates(docs, weights, exponent, by).write.parquet(path)
     rates = spark.read.parquet(path)
-    doc = docs.drop("copy").select(F.struct("*").alias("doc"))
+    doc = (docs.drop(copy_column) if copy_column else docs).select(F.struct("*").alias("doc"))
     key = [F.col("doc.doc_id"), F.xxhash64("doc.text")]
     counted = doc.join(rates, F.col(f"doc.{by}").eqNullSafe(F.col("source"))).select(
         "doc", poisson_count(F.col("rate"), seed, *key).alias("n")
@@ -83,7 +88,7 @@ def mix_sources(
     copies = counted.filter("n > 0").select("doc", F.explode(F.sequence(F.lit(1), F.col("n"))).alias("copy"))
     place = F.xxhash64(F.lit(seed + 1), *key, F.col("copy"))
     shuffled = copies.withColumn("place", place).repartition("place").sortWithinPartitions("place")
-    return shuffled.select("doc.*", "copy")
+    return shuffled.select("doc.*", *([F.col("copy").alias(copy_column)] if copy_column else []))
 
 
 def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
