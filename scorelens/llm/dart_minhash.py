@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from scorelens.llm.components import connected_components
 from scorelens.llm.steps import stored
-from scorelens.llm.tokens import texts_of
+from scorelens.llm.tokens import slices, texts_of
 
 SHINGLE_WORDS = 5
 #: A pair with similarity 0.8 shares a band with probability 0.998, one with 0.4 with 0.04.
@@ -140,7 +140,7 @@ def band_keys(sign: np.ndarray, bands: int) -> np.ndarray:
 
 
 def _banded(batches: Iterator[pa.RecordBatch], bands: int, rows: int, words: int, counted: bool) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in slices(batches):
         out = []
         for text in texts_of(batch):
             elements, counts = shingles(text, words)
@@ -153,7 +153,7 @@ def _banded(batches: Iterator[pa.RecordBatch], bands: int, rows: int, words: int
 
 
 def _shingled(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in slices(batches):
         sets = [shingles(t, words) for t in texts_of(batch)]
         yield pa.RecordBatch.from_arrays(
             [

@@ -20,7 +20,8 @@ MAX_GRAM = 3
 #: Sequences are hashed to this many columns of a presence matrix.
 COLUMNS = 4096
 WINDOW_BYTES = 2048
-WINDOWS_PER_BATCH = 512
+WINDOWS_PER_BATCH = 256
+TEXTS_PER_BATCH = 128
 UNKNOWN = "und"
 
 # Everything in ASCII but letters separates words; capitals become small.
@@ -122,7 +123,9 @@ def predict_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     @F.pandas_udf("struct<name:string,score:double>")
     def predict(texts: pd.Series) -> pd.DataFrame:
-        scores = shared.value.scores([t.encode() for t in texts])
+        few = range(0, len(texts), TEXTS_PER_BATCH)
+        parts = [shared.value.scores([t.encode() for t in texts[i : i + TEXTS_PER_BATCH]]) for i in few]
+        scores = np.concatenate(parts)
         names = np.array(shared.value.languages, dtype=object)
         return pd.DataFrame({"name": names[scores.argmax(axis=1)], "score": scores.max(axis=1)})
 

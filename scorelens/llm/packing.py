@@ -18,7 +18,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scorelens.llm.tokens import binary_array, share_tokenizer, text_encoder, texts_of
+from scorelens.llm.tokens import binary_array, share_tokenizer, slices, text_encoder, texts_of
 
 #: Cost, in ids of padding, of ending a sequence inside a document: at a sentence end, elsewhere.
 SENTENCE_PENALTY = 24
@@ -121,7 +121,7 @@ def _pack(batches: Iterator[pa.RecordBatch], definition, limit: int, end_id: int
         size = sum(map(len, parts)) // 4
         return out
 
-    for batch in batches:
+    for batch in slices(batches):
         for doc_id, text in zip(batch.column("doc_id").to_pylist(), texts_of(batch)):
             parts.append(encode(text, end_id))
             docs.append((doc_id, 0, len(parts[-1]) // 4))

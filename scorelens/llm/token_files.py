@@ -23,7 +23,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scorelens.llm.tokens import binary_array, share_tokenizer, text_encoder, texts_of
+from scorelens.llm.tokens import binary_array, share_tokenizer, slices, text_encoder, texts_of
 from scorelens.sources.storage import new_output_dir
 
 BLOCK_IDS = 65_536
@@ -86,7 +86,7 @@ def _chunks(batches: Iterator[pa.RecordBatch], definition, end_id: int, plane_bi
         row = dict(zip(schema.names, (shard, chunk, start, len(ids), doc_ids, lengths, plane_bits, blocks)))
         return pa.RecordBatch.from_pylist([row], schema=schema)
 
-    for batch in batches:
+    for batch in slices(batches):
         for doc_id, text in zip(batch.column("doc_id").to_pylist(), texts_of(batch)):
             doc_ids.append(doc_id)
             parts.append(encode(text, end_id))
