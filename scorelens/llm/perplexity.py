@@ -19,8 +19,8 @@ from scorelens.llm.steps import stored
 from scorelens.llm.tokens import slices, texts_of
 
 ORDER = 5
-#: Tables of more rows are joined by shuffling both sides instead of being sent to every executor.
-MAX_BROADCAST_ROWS = 4_000_000
+#: Tables of more rows (about 120 bytes each in memory) are joined by shuffling both sides instead of being sent to every executor.
+MAX_BROADCAST_ROWS = 1_000_000
 
 
 def sequences(text: bytes, order: int) -> tuple[np.ndarray, np.ndarray]:
