@@ -91,6 +91,8 @@ def fit_bradley_terry(pdf: pd.DataFrame, tol: float = 1e-12, max_iter: int = 100
             p = new
             if done:
                 break
+        else:
+            raise RuntimeError(f"strengths still move after {max_iter} rounds")
         log_s[active] = np.log(p) - np.mean(np.log(p))
     return pd.DataFrame(
         {

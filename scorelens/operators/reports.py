@@ -395,12 +395,14 @@ def evaluation_coverage(db: EvalTables) -> DataFrame:
 
 def response_details(db: EvalTables, n: int | None = 10) -> DataFrame:
     """Any ``n`` joined responses with model name and prompt category (lowest ids here)."""
-    r = db.ai_responses.select("response_id", "prompt_id", "model_id", "response_text")
+    r = db.ai_responses.select("response_id", "prompt_id", "model_id")
     j = r.join(db.llm_models.select("model_id", "model_name"), "model_id").join(
         db.prompts.select("prompt_id", "category"), "prompt_id"
     )
-    out = j.orderBy("response_id").select("model_name", "category", "response_text")
-    return out.limit(n) if n is not None else out
+    chosen = j if n is None else j.orderBy("response_id").limit(n)
+    # Texts are joined last, so only those shown are moved.
+    texts = db.ai_responses.select("response_id", "response_text")
+    return texts.join(chosen, "response_id").orderBy("response_id").select("model_name", "category", "response_text")
 
 
 def score_distribution(db: EvalTables) -> DataFrame:

@@ -34,7 +34,8 @@ def conjugate_gradient(entries: DataFrame, rhs: DataFrame, tol: float = 1e-10, m
     """Solve ``A x = b`` for entries (i, j, a) of a symmetric PSD ``A`` and ``b`` as (i, b).
 
     Each round writes the vectors (x, r, p) as a table in the shared folder and reads it back, which
-    cuts lineage and gives the next round's planner the real table size.
+    cuts lineage and gives the next round's planner the real table size. A system that is not solved
+    within ``max_iter`` rounds is an error.
     """
     spark = rhs.sparkSession
     base = f"{shared_dir(spark)}/cg-{uuid.uuid4().hex}"
@@ -60,4 +61,6 @@ def conjugate_gradient(entries: DataFrame, rhs: DataFrame, tol: float = 1e-10, m
         beta = rr_new / rr
         state = stored.select("i", "x", "r", (F.col("r") + beta * F.col("p")).alias("p"))
         rr = rr_new
+    else:
+        raise RuntimeError(f"no solution within {max_iter} rounds")
     return state.select("i", "x")

@@ -126,6 +126,8 @@ def unique_findings(df: DataFrame, table: str, key: tuple[str, ...]) -> DataFram
     present = reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in key])
     rows = df.where(present)
     repeated = rows.groupBy(*key).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1).select(*key)
+    if key == (pk,):
+        return repeated.select(F.lit(table).alias("table_name"), F.lit(rule).alias("rule"), F.col(pk).cast("bigint").alias("row_id"))
     return (
         rows.join(repeated, list(key), "left_semi")
         .select(F.lit(table).alias("table_name"), F.lit(rule).alias("rule"), F.col(pk).cast("bigint").alias("row_id"))

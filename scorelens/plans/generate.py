@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from scorelens.operators import synth as G
 from scorelens.sources.storage import new_output_dir
-from scorelens.sources.tables import load_table, table_path
+from scorelens.sources.tables import conform, load_table, table_path
 
 DEFAULT_SEED = 20240601
 
@@ -35,7 +35,7 @@ def synth_evaluations(spark: SparkSession, folder: str, seed: int = DEFAULT_SEED
         load_table(spark, folder, "evaluation_criteria"),
         load_table(spark, folder, "evaluations"),
         seed=seed,
-    )
+    ).drop("evaluation_id")
 
 
 def build_dataset(
@@ -56,21 +56,21 @@ def build_dataset(
     now = now or "2025-01-01 00:00:00"
     empty_evaluators = spark.createDataFrame([], "evaluator_id bigint")
     evaluators = G.synth_evaluators(spark, empty_evaluators, n_evaluators, seed)
-    evaluators.write.parquet(table_path(out_dir, "evaluators"))
+    conform(evaluators, "evaluators").write.parquet(table_path(out_dir, "evaluators"))
     prompts = G.synth_prompts(spark, n_prompts, seed, 1, now)
     copies = G.inject_duplicate_prompts(prompts, k_copies, n_prompts, seed, now)
-    prompts.unionByName(copies).write.parquet(table_path(out_dir, "prompts"))
+    conform(prompts.unionByName(copies), "prompts").write.parquet(table_path(out_dir, "prompts"))
     prompts = spark.read.parquet(table_path(out_dir, "prompts"))
     models = load_table(spark, folder, "llm_models")
-    G.synth_responses(prompts, models, 0, pad, missing, seed).withColumn(
-        "generated_at", F.lit(now).cast("timestamp_ntz")
-    ).write.parquet(table_path(out_dir, "ai_responses"))
+    made = G.synth_responses(prompts, models, 0, pad, missing, seed)
+    conform(made.withColumn("generated_at", F.lit(now)), "ai_responses").write.parquet(table_path(out_dir, "ai_responses"))
     responses = spark.read.parquet(table_path(out_dir, "ai_responses"))
     evaluations = G.synth_evaluations(
         responses, spark.read.parquet(table_path(out_dir, "evaluators")), load_table(spark, folder, "evaluation_criteria"),
         None, 0, rate, seed,
     )
-    evaluations.write.parquet(table_path(out_dir, "evaluations"))
+    evaluations = evaluations.withColumn("comments", F.lit(None)).withColumn("evaluated_at", F.lit(now))
+    conform(evaluations, "evaluations").write.parquet(table_path(out_dir, "evaluations"))
     counts = [
         spark.read.parquet(table_path(out_dir, t)).groupBy().count().select(F.lit(t).alias("table_name"), F.col("count").alias("rows"))
         for t in ("evaluators", "prompts", "ai_responses", "evaluations")

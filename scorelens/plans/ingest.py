@@ -3,11 +3,12 @@
 A submission is added when its score is null or in range, its response, evaluator and criterion
 exist, no stored evaluation has its (response, evaluator, criterion), and it has the lowest
 submission id among valid submissions with that key. Exact re-deliveries count once. Added rows get
-evaluation ids ``base + submission_id``, where ``base`` is the largest evaluation id before the first
-ingest, recorded with the job's state, so ids never depend on how batches were grouped into runs.
+evaluation ids ``base + submission_id``, where ``base`` is the largest id that is taken when the run starts,
+by a stored evaluation or by a row added earlier.
 
-State lives in one folder: added rows and quarantined submissions partitioned by ``batch_id``, and
-a log of committed batches written last. A run processes every batch not yet in the log; a batch
+State lives in one folder: the merged evaluations table, added rows and quarantined submissions by
+``batch_id``, and a log of committed batches written last. The merged table has one partition for each
+slice of stored evaluations and one for each batch, so it grows without being rewritten. A run processes every batch not yet in the log; a batch
 that was written but not logged (a stop mid-run) is recomputed and its partitions overwritten, so
 reruns and restarts add nothing twice.
 """
@@ -19,7 +20,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scorelens.schema import SCORE_MAX, SCORE_MIN
+from scorelens.schema import EVALUATIONS, SCORE_MAX, SCORE_MIN
 from scorelens.sources.storage import new_output_dir, path_exists
 from scorelens.sources.tables import load_table
 from scorelens.sources.writes import EVALUATION_KEY, assign_ids as _assign_ids, insert_if_absent as _insert_if_absent
@@ -66,17 +67,28 @@ def classify_submissions(
     return subs.drop("_first")
 
 
+def merge_evaluations(spark: SparkSession, stored: DataFrame, added: DataFrame, target: str) -> None:
+    """Bring the evaluations table at ``target`` up to date with ``stored`` rows and the rows of batches.
+
+    Stored rows are copied once, in slices of increasing id. A batch that is processed again replaces
+    its own partition.
+    """
+    columns = [f.name for f in EVALUATIONS.fields]
+    copied = 0
+    if path_exists(spark, target):
+        parts = spark.read.schema("part string").parquet(target).where("part like 'stored-%'")
+        copied = parts.agg(F.max(F.substring("part", 8, 20).cast("bigint"))).first()[0] or 0
+    top = stored.agg(F.max("evaluation_id")).first()[0] or 0
+    fresh = stored.where(F.col("evaluation_id") > copied).select(*columns, F.lit(f"stored-{top}").alias("part"))
+    new = added.select(*columns, F.concat(F.lit("batch-"), "batch_id").alias("part"))
+    fresh.unionByName(new).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("part").parquet(target)
+
+
 def run_ingest(spark: SparkSession, folder: str, state_dir: str) -> DataFrame:
     """Ingest every batch under ``folder`` not yet committed in ``state_dir``; return all added rows."""
     batches = load_table(spark, folder, "score_batches")
     evaluations = load_table(spark, folder, "evaluations")
     added_path, quarantine_path, log_path = (f"{state_dir}/added", f"{state_dir}/quarantine", f"{state_dir}/committed")
-    base_path = f"{state_dir}/base"
-    if not path_exists(spark, base_path):
-        evaluations.agg(F.coalesce(F.max("evaluation_id"), F.lit(0)).cast("bigint").alias("base")).write.mode(
-            "overwrite"
-        ).parquet(base_path)
-    base = spark.read.parquet(base_path).scalar()
     committed = spark.read.parquet(log_path) if path_exists(spark, log_path) else spark.createDataFrame([], "batch_id bigint")
     pending = batches.join(committed, "batch_id", "left_anti")
     previous = (
@@ -84,9 +96,10 @@ def run_ingest(spark: SparkSession, folder: str, state_dir: str) -> DataFrame:
         if path_exists(spark, added_path)
         else None
     )
-    known = evaluations.select(*EVALUATION_KEY)
+    known = evaluations.select(*EVALUATION_KEY, "evaluation_id")
     if previous is not None:
-        known = known.unionByName(previous.select(*EVALUATION_KEY))
+        known = known.unionByName(previous.select(*EVALUATION_KEY, "evaluation_id"))
+    base = known.agg(F.max("evaluation_id")).first()[0] or 0
     classified = classify_submissions(
         pending,
         known,
@@ -97,10 +110,13 @@ def run_ingest(spark: SparkSession, folder: str, state_dir: str) -> DataFrame:
     stage = f"{state_dir}/_staging/{uuid.uuid4().hex}"
     classified.write.mode("errorifexists").parquet(stage)
     staged = spark.read.parquet(stage)
-    added = staged.where(F.col("reason").isNull()).withColumn("evaluation_id", (base + F.col("submission_id")).cast("bigint"))
+    added = staged.where(F.col("reason").isNull()).withColumn(
+        "evaluation_id", (F.lit(base) + F.col("submission_id")).cast("bigint")
+    )
     added.select(
         "submission_id", "batch_id", *EVALUATION_KEY, "score", "comments", "evaluated_at", "received_at", "evaluation_id"
     ).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(added_path)
+    merge_evaluations(spark, evaluations, added, f"{state_dir}/evaluations.parquet")
     staged.where(F.col("reason").isNotNull()).write.mode("overwrite").option(
         "partitionOverwriteMode", "dynamic"
     ).partitionBy("batch_id").parquet(quarantine_path)
@@ -124,17 +140,19 @@ def assign_ids(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def insert_if_absent(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
-    """Batch rows with new (response, evaluator, criterion) keys.
+    """Batch rows with new (response, evaluator, criterion) keys, appended to an evaluations table.
 
-    The added rows, with evaluation ids continuing after the stored ones, are appended to the
-    evaluations table at ``target`` (by default a new table in the shared folder); the input tables
-    are not modified.
+    ``target`` is the table to extend. If it does not exist yet (by default it is a new table in the
+    shared folder), it starts as a copy of the stored evaluations. Keys and ids are checked against the
+    target, so a second run adds nothing. The input tables are not modified.
     """
     batch = load_table(spark, folder, "score_batches")
-    evaluations = load_table(spark, folder, "evaluations")
+    target = target or f"{new_output_dir(spark, 'insert_if_absent')}/evaluations.parquet"
+    if not path_exists(spark, target):
+        load_table(spark, folder, "evaluations").write.parquet(target)
+    evaluations = spark.read.schema(EVALUATIONS).parquet(target)
     added = _insert_if_absent(batch, evaluations)
     added = _assign_ids(added, evaluations, "submission_id", "evaluation_id")
-    target = target or f"{new_output_dir(spark, 'insert_if_absent')}/evaluations.parquet"
     stage = f"{target}.staging-{uuid.uuid4().hex}"
     added.write.mode("errorifexists").parquet(stage)
     staged = spark.read.parquet(stage)

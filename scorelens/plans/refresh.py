@@ -47,7 +47,8 @@ def refresh_summary(spark: SparkSession, folder: str, state_dir: str, slice_widt
     top = db.evaluations.agg(F.max("evaluation_id")).first()[0] or 0
     merged = 0
     while done < top and (max_slices is None or merged < max_slices):
-        hi = done + slice_width
+        # Rows that arrive later start above the largest id seen now, so the log must not go beyond it.
+        hi = min(done + slice_width, top)
         new = slice_sums(db, done, hi)
         if last_version is not None:
             new = spark.read.parquet(f"{state_dir}/versions/{last_version}").unionByName(new).groupBy(*SUMMARY_KEYS).agg(

@@ -4,22 +4,24 @@ Each job has a ``run_*`` function that processes whatever is available in a sour
 state folder (checkpoint plus result tables) and can be called again later to continue, and a
 ``(spark, folder)`` function that streams a stored table from scratch into a new state folder.
 
-The leaderboard and running-score jobs write each micro-batch's additive sums (per model name, or
-per model and day) to their own folder and merge all folders when read, so a late score revises
-its day and every later running value; the daily volume keeps its sums in the state store and
+The leaderboard and running-score jobs keep additive sums (per model name, or per model and day). Each
+micro-batch adds its sums to those of the batch before it, stores them in its own folder and then replaces
+the result table, so a late score revises its day and every later running value; the daily volume keeps its sums in the state store and
 writes the complete, small result on every micro-batch. Row-level sinks write each micro-batch to its own folder, replaced on
 replay, so a batch retried after a failure is not written twice.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scorelens.functions.scores import merge_sums, rounded_mean, score_sums
 from scorelens.operators.reports import running_from_daily
 from scorelens.schema import SCORE_MAX, SCORE_MIN
-from scorelens.sources.storage import new_output_dir
+from scorelens.sources.storage import new_output_dir, path_exists
 from scorelens.sources.tables import load_table
 from scorelens.streaming.common import (
     evaluation_stream,
@@ -32,9 +34,11 @@ from scorelens.streaming.common import (
 QUARANTINE_REASONS = ("score_range", "unknown_response", "unknown_evaluator", "unknown_criterion")
 
 
-def _batch_sums_by_model(spark: SparkSession, tables: str, keys: list[str], path: str):
-    """A ``foreachBatch`` function writing one micro-batch's score sums per ``keys`` to
-    ``path/batch=<id>``, replacing that folder if the batch is replayed.
+def _sums_by_model(spark: SparkSession, tables: str, keys: list[str], state: str, finish: Callable[[DataFrame], DataFrame]):
+    """A ``foreachBatch`` function that keeps score sums per ``keys`` and the result table made from them.
+
+    Sums of all batches up to this one go to ``state/batch_sums/batch=<id>``. A replayed batch starts again from
+    the batch before it, so nothing counts twice. ``finish`` turns the sums into the table at ``state/result``.
 
     Responses are looked up only for the response ids the batch names (a semi join against the
     batch's keys), so the response table is scanned but not shuffled per micro-batch.
@@ -43,34 +47,42 @@ def _batch_sums_by_model(spark: SparkSession, tables: str, keys: list[str], path
     models = load_table(spark, tables, "llm_models").select("model_id", "model_name")
 
     def write(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()  # read twice below
         per_response = batch.groupBy("response_id").agg(*score_sums())
         named = responses.join(per_response.select("response_id"), "response_id", "left_semi")
         joined = per_response.join(named, "response_id").join(models, "model_id")
         joined = joined.withColumn("response_date", F.to_date("generated_at"))
-        joined.groupBy(*keys).agg(*merge_sums()).write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
+        sums = joined.groupBy(*keys).agg(*merge_sums())
+        before, own = (f"{state}/batch_sums/batch={i}" for i in (batch_id - 1, batch_id))
+        if path_exists(spark, before):
+            sums = spark.read.parquet(before).unionByName(sums).groupBy(*keys).agg(*merge_sums())
+        sums.write.mode("overwrite").parquet(own)
+        batch.unpersist()
+        finish(spark.read.parquet(own)).write.mode("overwrite").parquet(f"{state}/result")
 
     return write
 
 
-def _stream_sums(spark: SparkSession, source: str, tables: str, state: str, keys: list[str], max_files: int | None) -> DataFrame:
-    """Run the deduplicated stream into per-batch sums and merge them over all batches so far."""
-    stream = unique_evaluations(evaluation_stream(spark, source, max_files))
-    path = f"{state}/batch_sums"
-    run_to_end(stream.writeStream.foreachBatch(_batch_sums_by_model(spark, tables, keys, path)), f"{state}/checkpoint")
-    return spark.read.parquet(path).groupBy(*keys).agg(*merge_sums())
-
-
-def run_model_leaderboard(spark: SparkSession, source: str, tables: str, state: str, max_files: int | None = None) -> DataFrame:
-    """Stream ``source`` into the leaderboard kept under ``state``; return the current result."""
-    sums = _stream_sums(spark, source, tables, state, ["model_name"], max_files)
+def _leaderboard(sums: DataFrame) -> DataFrame:
     return sums.select(
         "model_name", rounded_mean().alias("avg_score"), F.col("n_rows").cast("bigint").alias("num_evaluations")
     )
 
 
+def run_model_leaderboard(spark: SparkSession, source: str, tables: str, state: str, max_files: int | None = None) -> DataFrame:
+    """Stream ``source`` into the leaderboard at ``state/result``, current after each micro-batch; return it."""
+    stream = unique_evaluations(evaluation_stream(spark, source, max_files))
+    write = _sums_by_model(spark, tables, ["model_name"], state, _leaderboard)
+    run_to_end(stream.writeStream.foreachBatch(write), f"{state}/checkpoint")
+    return spark.read.parquet(f"{state}/result")
+
+
 def run_running_model_score(spark: SparkSession, source: str, tables: str, state: str, max_files: int | None = None) -> DataFrame:
-    """Stream ``source`` into per (model name, response date) sums; return daily and running means."""
-    return running_from_daily(_stream_sums(spark, source, tables, state, ["model_name", "response_date"], max_files))
+    """Stream ``source`` into the daily and running means at ``state/result``; return them."""
+    stream = unique_evaluations(evaluation_stream(spark, source, max_files))
+    write = _sums_by_model(spark, tables, ["model_name", "response_date"], state, running_from_daily)
+    run_to_end(stream.writeStream.foreachBatch(write), f"{state}/checkpoint")
+    return spark.read.parquet(f"{state}/result")
 
 
 def run_daily_evaluation_volume(spark: SparkSession, source: str, tables: str, state: str, max_files: int | None = None) -> DataFrame:

@@ -11,8 +11,10 @@ from scorelens.operators import reports as R
 from scorelens.operators import synth as G
 from scorelens.operators.validation import validate_all
 from scorelens.plans import clean, generate, ingest, load, refresh, reports
+from scorelens.sources.storage import path_exists
 from scorelens.sources.tables import load_table, load_tables, table_path
 from scorelens.streaming import jobs as S
+from tests.builders import T0, d, models, prompt, response, score, write_tables
 from tests.conftest import data_dir
 from tests.helpers import rows, same_rows
 
@@ -86,7 +88,11 @@ def test_ingest_batches_one_by_one_equals_one_run(spark):
     ingest.run_ingest(spark, partial, staged)
     full = ingest.run_ingest(spark, folder, staged)
     again = ingest.run_ingest(spark, folder, staged)
-    assert rows(full.collect()) == rows(one.collect()) == rows(again.collect())
+    same = lambda df: rows(df.drop("evaluation_id").collect())
+    assert same(full) == same(one) == same(again)
+    merged = load_table(spark, staged, "evaluations")
+    stored = load_table(spark, folder, "evaluations").count()
+    assert merged.count() == stored + len(one.collect())
     added = one.collect()
     assert len({r.evaluation_id for r in added}) == len(added)
     top = load_table(spark, folder, "evaluations").agg(F.max("evaluation_id")).first()[0]
@@ -185,3 +191,100 @@ def test_bulk_dataset_is_identical_across_partition_counts(spark):
         a = rows(spark.read.parquet(table_path(outs[0], name)).collect())
         b = rows(spark.read.parquet(table_path(outs[1], name)).collect())
         assert a == b, name
+
+
+def _grown(spark, folder, evaluations, **tables):
+    """A copy of ``folder`` with other evaluations."""
+    out = tempfile.mkdtemp(prefix="scorelens-grown-")
+    for name in ("llm_models", "prompts", "ai_responses", "evaluators", "evaluation_criteria", "score_batches"):
+        load_table(spark, folder, name).write.parquet(table_path(out, name))
+    evaluations.write.parquet(table_path(out, "evaluations"))
+    return out
+
+
+def _small(spark):
+    """Two models, two responses and ten scores, with two submissions that name new raters' keys."""
+    at = T0
+    scores = [score(i, 1 + i % 2, i, 1, 5 + i % 3) for i in range(1, 13)]
+    batches = [(s, b, 1, s, 2, d(7), None, at, at) for s, b in ((1, 1), (2, 2), (3, 2))]
+    folder = write_tables(
+        spark,
+        llm_models=models("Fir", "Oak"),
+        prompts=[prompt(1)],
+        ai_responses=[response(1, 1, 1), response(2, 1, 2)],
+        evaluators=[(i, f"Rater {i}", "human", None) for i in range(1, 13)],
+        evaluation_criteria=[(1, "clarity", None), (2, "safety", None)],
+        evaluations=scores,
+        score_batches=batches,
+    )
+    return folder, load_table(spark, folder, "evaluations")
+
+
+def test_refresh_includes_evaluations_that_arrive_between_runs(spark):
+    folder, evaluations = _small(spark)
+    first = _grown(spark, folder, evaluations.where("evaluation_id <= 10"))
+    state = tempfile.mkdtemp(prefix="scorelens-refresh-")
+    refresh.refresh_summary(spark, first, state, 4)
+    final = refresh.refresh_summary(spark, folder, state, 4)
+    assert sum(r.num_evaluations for r in final.collect()) == 12
+    assert same_rows(rows(final.collect()), rows(reports.model_performance_summary(spark, folder).collect()))
+
+
+def test_ingest_gives_new_ids_after_evaluations_have_grown(spark):
+    folder, evaluations = _small(spark)
+    early = _grown(spark, folder, evaluations.where("evaluation_id <= 10"))
+    one_batch = tempfile.mkdtemp(prefix="scorelens-batch-")
+    for name in ("ai_responses", "evaluators", "evaluation_criteria", "evaluations"):
+        load_table(spark, early, name).write.parquet(table_path(one_batch, name))
+    load_table(spark, early, "score_batches").where("batch_id = 1").write.parquet(table_path(one_batch, "score_batches"))
+    state = tempfile.mkdtemp(prefix="scorelens-ingest-")
+    first = ingest.run_ingest(spark, one_batch, state).collect()
+    later = load_table(spark, folder, "evaluations").where("evaluation_id <= 10").unionByName(
+        evaluations.where("evaluation_id > 10").withColumn("evaluation_id", F.col("evaluation_id") + 10)
+    )
+    grown = _grown(spark, folder, later)
+    added = ingest.run_ingest(spark, grown, state).collect()
+    merged = load_table(spark, state, "evaluations").collect()
+    assert len(first) == 1 and len(added) == 3
+    assert len({r.evaluation_id for r in merged}) == len(merged) == 15
+    assert len(ingest.run_ingest(spark, grown, state).collect()) == 3
+    assert load_table(spark, state, "evaluations").count() == 15
+
+
+def test_insert_if_absent_extends_the_table_once(spark):
+    folder, evaluations = _small(spark)
+    target = f"{tempfile.mkdtemp(prefix='scorelens-insert-')}/evaluations.parquet"
+    assert ingest.insert_if_absent(spark, folder, target).count() == 3
+    assert ingest.insert_if_absent(spark, folder, target).count() == 0
+    stored = spark.read.parquet(target)
+    assert stored.count() == 15 == stored.select("evaluation_id").distinct().count()
+
+
+def test_bulk_dataset_can_be_loaded_and_ranked(spark):
+    folder, _ = _small(spark)
+    out = tempfile.mkdtemp(prefix="scorelens-bulk-")
+    generate.build_dataset(spark, folder, out, n_prompts=40, k_copies=3).collect()
+    for name in ("llm_models", "evaluation_criteria"):
+        load_table(spark, folder, name).write.parquet(table_path(out, name))
+    assert validate_all(load_tables(spark, out)).count() == 0
+    board = reports.model_leaderboard(spark, out).collect()
+    assert {r.model_name for r in board} == {"Fir", "Oak"} and all(4 <= r.avg_score <= 10 for r in board)
+
+
+def test_leaderboard_is_current_after_each_batch(spark, monkeypatch):
+    folder, evaluations = _small(spark)
+    inbox, state = (tempfile.mkdtemp(prefix="scorelens-live-") for _ in range(2))
+    for k, part in enumerate(("evaluation_id <= 4", "evaluation_id > 4")):
+        evaluations.where(part).coalesce(1).write.parquet(f"{inbox}/batch={k}")
+    seen = []
+    finish = S._leaderboard
+
+    def watched(sums):
+        if path_exists(spark, f"{state}/result"):
+            seen.append(sum(r.num_evaluations for r in spark.read.parquet(f"{state}/result").collect()))
+        return finish(sums)
+
+    monkeypatch.setattr(S, "_leaderboard", watched)
+    board = S.run_model_leaderboard(spark, inbox, folder, state, max_files=1).collect()
+    assert seen and 0 < seen[0] < 12
+    assert sum(r.num_evaluations for r in board) == 12

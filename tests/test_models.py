@@ -232,16 +232,26 @@ def test_leniency_and_agreement_on_made_up_items(spark):
 
 def test_consensus_downweights_an_erratic_evaluator(spark):
     rng = np.random.default_rng(3)
-    evals, eid = [], 1
+    evals, eid, truths = [], 1, {}
     for item in range(30):
-        truth = float(rng.uniform(3, 8))
+        truth = truths[item] = float(rng.uniform(3, 8))
         for e, noise in ((1, 0.1), (2, 0.1), (3, 3.0)):
             evals.append(score(eid, item, e, 1, round(min(10, max(1, truth + rng.normal(0, noise))), 1)))
             eid += 1
     folder = write_tables(spark, evaluations=evals)
     out = Q.consensus_scores(load_table(spark, folder, "evaluations")).toPandas()
-    assert len(out) == 30
-    assert (out["num_evaluators"] == 3).all()
+    truth = out["response_id"].map(truths)
+    assert len(out) == 30 and (out["num_evaluators"] == 3).all()
+    assert (out["consensus_score"] - truth).abs().mean() < 0.5 * (out["mean_score"] - truth).abs().mean()
+
+
+def test_consensus_without_disagreement_is_the_plain_score(spark):
+    agreed = [score(k, k // 2, 1 + k % 2, 1, 6) for k in range(8)]
+    alone = [score(k, k, k, 1, k) for k in range(1, 5)]
+    for evals, want in ((agreed, {k: 6.0 for k in range(4)}), (alone, {k: float(k) for k in range(1, 5)})):
+        folder = write_tables(spark, evaluations=evals)
+        out = Q.consensus_scores(load_table(spark, folder, "evaluations")).collect()
+        assert {r.response_id: r.consensus_score for r in out} == want
 
 
 def test_review_delay_profile_against_pandas(spark):

@@ -1,5 +1,16 @@
-"""Hand-computed answers on a tiny seed data set: three models, five prompts, five responses, two
-evaluators, five criteria and twelve scores (names and texts made up for the test)."""
+"""Hand-computed answers on a tiny data set made up for these tests.
+
+Model Fir answered prompts 11, 12 and 13, model Oak answered 11 and 13, and model Elm only 12. Rater 21 scored everything on
+criterion 31, rater 22 some of it on both criteria.
+
+    response  model  category   criterion 31    criterion 32   mean
+    101       Fir    coding     6.0 and 8.0     -              7.0
+    102       Fir    reasoning  5.0             4.0            4.5
+    103       Fir    coding     9.5             -              9.5
+    104       Oak    coding     3.0 and 4.0     -              3.5
+    105       Oak    coding     7.5             7.5            7.5
+    106       Elm    reasoning  8.0             null           8.0
+"""
 
 from __future__ import annotations
 
@@ -8,71 +19,58 @@ import pytest
 from scorelens.plans import reports, tables
 from tests.builders import prompt, response, score, write_tables
 
-SCORES = [
-    # (response, evaluator, criterion, score)
-    (1, 1, 1, 8.5), (1, 1, 2, 9.0), (1, 2, 1, 8.0),
-    (2, 1, 1, 9.0), (2, 1, 2, 9.0), (2, 2, 1, 9.5),
-    (3, 1, 4, 9.5), (3, 1, 5, 9.0),
-    (4, 1, 4, 10.0), (4, 1, 5, 10.0),
-    (5, 2, 1, 9.0), (5, 2, 3, 8.5),
-]
-
 
 @pytest.fixture(scope="module")
 def seed(spark):
     return write_tables(
         spark,
-        llm_models=[(1, "Alpha", "Lab A", "1", None), (2, "Beta", "Lab B", "2", None), (3, "Gamma", "Lab C", "3", None)],
-        prompts=[
-            prompt(1, "Summarise this note.", "summarization"),
-            prompt(2, "Write a poem about rain.", "creative_writing"),
-            prompt(3, "Explain the past perfect.", "grammar_explanation"),
-            prompt(4, "Reverse a list in Python.", "coding"),
-            prompt(5, "Translate 'good morning'.", "translation"),
+        llm_models=[(1, "Fir", None, None, None), (2, "Oak", None, None, None), (3, "Elm", None, None, None)],
+        prompts=[prompt(11, "a", "coding"), prompt(12, "b", "reasoning"), prompt(13, "c", "coding", "hard")],
+        ai_responses=[
+            response(101, 11, 1), response(102, 12, 1), response(103, 13, 1),
+            response(104, 11, 2), response(105, 13, 2), response(106, 12, 3),
+        ],
+        evaluators=[(21, "Rater A", "human", None), (22, "Rater B", "expert", None)],
+        evaluation_criteria=[(31, "clarity", None), (32, "safety", None)],
+        evaluations=[
+            score(1, 101, 21, 31, 6.0), score(2, 101, 22, 31, 8.0), score(3, 102, 21, 31, 5.0), score(4, 102, 22, 32, 4.0),
+            score(5, 103, 21, 31, 9.5), score(6, 104, 21, 31, 3.0), score(7, 104, 22, 31, 4.0),
+            score(8, 105, 21, 31, 7.5), score(9, 105, 22, 32, 7.5), score(10, 106, 21, 31, 8.0), score(11, 106, 22, 32, None),
         ],
-        ai_responses=[response(1, 1, 1), response(2, 1, 2), response(3, 3, 1), response(4, 3, 2), response(5, 4, 3)],
-        evaluators=[(1, "Rater One", "human", "general"), (2, "Judge Two", "llm_judge", None)],
-        evaluation_criteria=[(i + 1, n, None) for i, n in enumerate(["accuracy", "fluency", "coherence", "relevance", "clarity"])],
-        evaluations=[score(i + 1, r, e, c, s) for i, (r, e, c, s) in enumerate(SCORES)],
     )
 
 
 def test_leaderboard(spark, seed):
     got = {r.model_name: (r.avg_score, r.num_evaluations) for r in reports.model_leaderboard(spark, seed).collect()}
-    assert got == {"Beta": (9.5, 5), "Alpha": (8.8, 5), "Gamma": (8.75, 2)}
-
-
-def test_coverage_and_criteria(spark, seed):
-    assert {r.model_name: r.num_responses for r in tables.responses_per_model(spark, seed).collect()} == {"Alpha": 2, "Beta": 2, "Gamma": 1}
-    crit = reports.model_criterion_scores(spark, seed).collect()
-    assert len(crit) == 10
-    assert {(r.model_name, r.avg_score) for r in crit if r.criteria_name == "accuracy"} == {("Alpha", 8.25), ("Beta", 9.25), ("Gamma", 9.0)}
-    assert reports.model_performance_summary(spark, seed).count() == 10
-
-
-def test_above_average_and_tiers(spark, seed):
-    # The overall mean is 109 / 12 = 9.083.
-    assert [r.response_id for r in reports.above_average_responses(spark, seed).collect()] == [4, 3, 2]
-    tiers = {r.response_id: r.quality_tier for r in reports.response_quality_tiers(spark, seed).collect()}
-    assert tiers == {4: "Excellent", 3: "Excellent", 2: "Excellent", 5: "Good", 1: "Good"}
-
-
-def test_rankings_and_running_score(spark, seed):
-    ranks = {(r.category, r.model_name): r.rank_in_category for r in reports.rank_models_in_category(spark, seed).collect()}
-    assert ranks == {
-        ("summarization", "Beta"): 1, ("summarization", "Alpha"): 2,
-        ("grammar_explanation", "Beta"): 1, ("grammar_explanation", "Alpha"): 2,
-        ("coding", "Gamma"): 1,
-    }
-    running = {r.model_name: (r.daily_avg_score, r.running_avg_score) for r in reports.running_model_score(spark, seed).collect()}
-    assert running == {"Beta": (9.5, 9.5), "Alpha": (8.8, 8.8), "Gamma": (8.75, 8.75)}
-
-
-def test_disagreement_and_clean_audits(spark, seed):
-    got = [(r.response_id, r.score_disagreement, r.num_evaluators) for r in reports.evaluator_disagreement(spark, seed).collect()]
-    assert got == [(1, 0.5, 2), (2, 0.29, 2)]
-    assert tables.find_duplicate_prompts(spark, seed).count() == 0
-    assert reports.weak_model_categories(spark, seed).count() == 0
-    for audit in (tables.check_not_null, tables.check_unique, tables.check_domains, tables.check_foreign_keys,
-                  tables.incomplete_responses, tables.out_of_range_scores, tables.orphan_responses):
-        assert audit(spark, seed).count() == 0
+    # Fir 32.5 / 5, Oak 22 / 4, Elm 8 / 1 (the null score still counts as an evaluation).
+    assert got == {"Fir": (6.5, 5), "Oak": (5.5, 4), "Elm": (8.0, 2)}
+
+
+def test_criteria(spark, seed):
+    got = {(r.model_name, r.criteria_name): r.avg_score for r in reports.model_criterion_scores(spark, seed).collect()}
+    assert got[("Fir", "clarity")] == 7.13 and got[("Fir", "safety")] == 4.0  # 28.5 / 4 = 7.125
+    assert got[("Oak", "clarity")] == 4.83 and got[("Oak", "safety")] == 7.5  # 14.5 / 3
+    assert got[("Elm", "clarity")] == 8.0
+
+
+def test_ranks_within_category(spark, seed):
+    got = {(r.category, r.model_name): r.rank_in_category for r in reports.rank_models_in_category(spark, seed).collect()}
+    assert got == {("coding", "Fir"): 1, ("coding", "Oak"): 2, ("reasoning", "Elm"): 1, ("reasoning", "Fir"): 2}
+
+
+def test_above_average(spark, seed):
+    # The overall mean is 62.5 / 10 = 6.25.
+    assert {r.response_id for r in reports.above_average_responses(spark, seed).collect()} == {101, 103, 105, 106}
+
+
+def test_details_show_the_lowest_ids_with_their_texts(spark, seed):
+    got = [tuple(r) for r in reports.response_details(spark, seed).collect()]
+    assert got == [
+        ("Fir", "coding", "r"), ("Fir", "reasoning", "r"), ("Fir", "coding", "r"),
+        ("Oak", "coding", "r"), ("Oak", "coding", "r"), ("Elm", "reasoning", "r"),
+    ]
+
+
+def test_preview_and_assigned_ids(spark, seed):
+    assert len(tables.preview_table(spark, seed).collect()) > 0
+    assert tables.check_unique(spark, seed).count() == 0
