@@ -200,8 +200,8 @@ def near_duplicate_classes(
     Equal texts, also empty ones, form a class. A null text is alone: it has no ``text_key``, and its
     ``class_id`` is its ``doc_id``. Rows that share a ``doc_id`` are separate documents. Other columns are ignored.
 
-    Equal texts are handled once. Texts that share a band are first compared with the smallest text of the band,
-    which joins most large groups at once. Wherever texts of a band are still in different groups, all pairs across groups are compared, except within
+    Equal texts are handled once. Texts that share a band are first compared with the one among them that shares most
+    with other texts, which joins most large groups at once. Wherever texts of a band are still in different groups, all pairs across groups are compared, except within
     the band's largest group. So no link between texts that share a band is lost, and no group is expanded into all its pairs.
     """
     rows = docs.select(
@@ -223,9 +223,18 @@ def near_duplicate_classes(
     members = signed.join(texts.select(F.col("node").alias("row")), "row", "left_semi").select(
         F.col("row").alias("node"), F.explode("bands").alias("band")
     )
-    shared = members.groupBy("band").agg(F.min("node").alias("first"), F.count("*").alias("n")).filter("n > 1")
-    members = stored(members.join(stored(shared.select("band", "first"), "bands"), "band"), "members")
-    tried = stored(members.filter("node <> first").select(F.col("first").alias("a"), F.col("node").alias("b")).distinct(), "pairs")
+    sizes = members.groupBy("band").agg(F.count("*").alias("n")).filter("n > 1")
+    members = stored(members.join(stored(sizes, "bands"), "band"), "members")
+    # The text that shares most with others is the likely source of a group's copies.
+    ranks = members.groupBy("node").agg(F.sum("n").alias("rank"))
+    hubs = members.join(stored(ranks, "ranks"), "node").groupBy("band").agg(
+        F.min_by("node", F.struct(-F.col("rank"), "node")).alias("hub")
+    )
+    tried = stored(
+        members.join(stored(hubs, "hubs"), "band").filter("node <> hub")
+        .select(F.least("hub", "node").alias("a"), F.greatest("hub", "node").alias("b")).distinct(),
+        "pairs",
+    )
 
     # Shingles are made only for texts with a candidate. Joining by text and id spreads out copies of one text.
     wanted = texts.join(members.select("node").distinct(), "node", "left_semi")
