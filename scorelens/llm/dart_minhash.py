@@ -15,7 +15,7 @@ from math import ceil, log
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from scorelens.llm.components import connected_components
@@ -25,6 +25,8 @@ from scorelens.llm.tokens import slices, texts_of
 SHINGLE_WORDS = 5
 #: A pair with similarity 0.8 shares a band with probability 0.998, one with 0.4 with 0.04.
 BANDS, BAND_ROWS = 28, 7
+#: Shingles in at least so many texts count as frequent.
+FREQUENT = 16
 
 ODD = np.uint64(0x9E3779B97F4A7C15)
 
@@ -182,6 +184,28 @@ def _similar(pairs: DataFrame, sets: DataFrame, threshold: float, counted: bool)
     return both.filter(shared * (1 + threshold) >= sizes * threshold - 1e-9).select("a", "b")
 
 
+def _rarest(nodes: DataFrame, sets: DataFrame, threshold: float, counted: bool) -> DataFrame:
+    """The rarest shingles of each of the ``nodes``: ``node``, ``element``, ``rest`` (its weight and that of all more
+    frequent ones), ``total`` and ``is_rarest``.
+
+    So many are taken that the others weigh less than ``threshold`` of the ``total``. Two texts that are similar enough
+    therefore have one of these in common. In the shorter text that one ``is_rarest``: the common part must weigh still more of
+    it. Texts that only share a frequent passage have no such shingle in common.
+    """
+    own = sets.join(nodes, "node", "left_semi").select(
+        "node", F.explode(F.arrays_zip(F.col("elements").alias("element"), F.col("counts").alias("weight"))).alias("s")
+    ).select("node", "s.element", (F.col("s.weight") if counted else F.lit(1)).alias("weight"))
+    # Any order will do that is the same for all texts, so elements that few texts have need no exact count.
+    frequent = stored(own.groupBy("element").agg(F.count("*").alias("n")).filter(F.col("n") >= FREQUENT), "frequent-shingles")
+    ranked = own.join(frequent, "element", "left").withColumn("n", F.coalesce("n", F.lit(0)))
+    text = Window.partitionBy("node")
+    from_here = F.sum("weight").over(text.orderBy(F.desc("n"), F.desc("element")))
+    weighed = ranked.select("node", "element", from_here.alias("rest"), F.sum("weight").over(text).alias("total"))
+    share = F.col("rest") / F.col("total") + 1e-9
+    is_rarest = (share >= 2 * threshold / (1 + threshold)).alias("is_rarest")
+    return weighed.filter(share >= threshold).select("node", "element", "rest", "total", is_rarest)
+
+
 def near_duplicate_classes(
     docs: DataFrame,
     threshold: float = 0.8,
@@ -201,8 +225,9 @@ def near_duplicate_classes(
     ``class_id`` is its ``doc_id``. Rows that share a ``doc_id`` are separate documents. Other columns are ignored.
 
     Equal texts are handled once. Texts that share a band are first compared with the one among them that shares most
-    with other texts, which joins most large groups at once. Wherever texts of a band are still in different groups, all pairs across groups are compared, except within
-    the band's largest group. So no link between texts that share a band is lost, and no group is expanded into all its pairs.
+    with other texts, which joins most large groups at once. Wherever texts of a band are still in different groups, pairs across groups are compared if
+    they share one of their rarest runs of words, as all similar texts do. So no link between texts that share a band is
+    lost, no group is expanded into all its pairs, and texts with a frequent passage in common are not compared for it.
     """
     rows = docs.select(
         F.col("doc_id").cast("bigint").alias("doc_id"),
@@ -260,11 +285,24 @@ def near_duplicate_classes(
         "open-bands",
     )
     inside = stored(placed.join(open_bands, "band"), "open-members")
-    left = inside.filter("root <> largest").select("band", F.col("node").alias("x"), F.col("root").alias("x_root"))
-    across = left.join(inside.select("band", "node", "root"), "band").filter("x_root <> root").select(
-        F.least("x", "node").alias("a"), F.greatest("x", "node").alias("b")
-    )
-    rest = stored(across.distinct().join(tried, ["a", "b"], "left_anti"), "pairs")
+    rare = stored(_rarest(inside.select("node").distinct(), sets, threshold, counted), "rare-shingles")
+    known_rare = stored(inside.join(rare, "node"), "open-members")
+
+    def across(shorter: DataFrame, longer: DataFrame) -> DataFrame:
+        """Pairs from different groups with a band and a rare shingle in common."""
+        x = shorter.filter("is_rarest").select(
+            "band", "element", F.col("node").alias("x"), F.col("root").alias("x_root"),
+            F.col("total").alias("x_total"), F.col("rest").alias("x_rest"),
+        )
+        # From their first common shingle on, similar texts have enough left to share.
+        enough = F.least("x_rest", "rest") * (1 + threshold) >= (F.col("x_total") + F.col("total")) * threshold - 1e-9
+        return x.join(longer, ["band", "element"]).filter("x_root <> root and x_total <= total").filter(enough).select(
+            F.least("x", "node").alias("a"), F.greatest("x", "node").alias("b")
+        )
+
+    others = known_rare.filter("root <> largest")
+    found = across(others, known_rare).union(across(known_rare.filter("root = largest"), others))
+    rest = stored(found.distinct().join(tried, ["a", "b"], "left_anti"), "pairs")
     more = stored(_similar(rest, sets, threshold, counted), "similar")
     if not more.isEmpty():
         roots = connected_components(links.union(more))
