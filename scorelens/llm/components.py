@@ -11,36 +11,31 @@ from scorelens.llm.steps import stored
 def connected_components(links: DataFrame) -> DataFrame:
     """Smallest node of each node's component, as (``node``, ``root``), for all nodes of ``links`` (``a``, ``b``).
 
-    Each round merges every node into its smallest neighbour and keeps only the links between what is
-    left, so the graph shrinks until no link remains. Every round is stored, and no node's neighbours
-    are gathered: they are only reduced to their minimum.
+    Each round sends every node to its smallest neighbour, from there on to that one's, and so on to the end. Only the
+    links between such ends are kept, so at least half of the nodes go in each round. Every round is stored, and no
+    node's neighbours are gathered: they are only reduced to their minimum.
     """
     links = stored(links.select("a", "b").filter("a <> b").distinct(), "links")
-    both = links.select("a", "b").union(links.select("b", "a"))
-    roots = stored(both.groupBy(F.col("a").alias("node")).agg(F.least("node", F.min("b")).alias("root")), "roots")
-    merged = roots
+    merged = roots = _ends(links)
     while True:
         to = lambda c: merged.select(F.col("node").alias(c), F.col("root").alias(f"{c}_root"))
-        # A node outside ``merged`` has no link left and is its own root.
-        moved = links.join(to("a"), "a", "left").join(to("b"), "b", "left").select(
-            F.coalesce("a_root", "a").alias("a"), F.coalesce("b_root", "b").alias("b")
-        )
+        moved = links.join(to("a"), "a").join(to("b"), "b").select(F.col("a_root").alias("a"), F.col("b_root").alias("b"))
         links = stored(moved.filter("a <> b").distinct(), "links")
         if links.isEmpty():
-            break
-        both = links.select("a", "b").union(links.select("b", "a"))
-        merged = stored(both.groupBy(F.col("a").alias("node")).agg(F.least("node", F.min("b")).alias("root")), "merged")
-        roots = _follow(roots, merged)
-    # Merging can leave chains (5 into 3, 3 into 1); follow them to their ends.
-    while True:
-        ahead = _follow(roots, roots)
-        done = ahead.agg(F.sum("root")).first()[0] == roots.agg(F.sum("root")).first()[0]
-        roots = ahead
-        if done:
             return roots
+        merged = _ends(links)
+        step = merged.select(F.col("node").alias("root"), F.col("root").alias("next"))
+        roots = stored(roots.join(step, "root", "left").select("node", F.coalesce("next", "root").alias("root")), "roots")
 
 
-def _follow(roots: DataFrame, merged: DataFrame) -> DataFrame:
-    """``roots`` with each root replaced by where ``merged`` sends it."""
-    step = merged.select(F.col("node").alias("root"), F.col("root").alias("next"))
-    return stored(roots.join(step, "root", "left").select("node", F.coalesce("next", "root").alias("root")), "roots")
+def _ends(links: DataFrame) -> DataFrame:
+    """Where each node of ``links`` ends up by going to the smallest neighbour until none is smaller."""
+    both = links.select("a", "b").union(links.select("b", "a"))
+    ends = stored(both.groupBy(F.col("a").alias("node")).agg(F.least("node", F.min("b")).alias("root")), "ends")
+    while True:
+        step = ends.select(F.col("node").alias("root"), F.col("root").alias("next"))
+        ahead = ends.join(step, "root").select("node", F.col("next").alias("root"), (F.col("next") < F.col("root")).alias("moved"))
+        ahead = stored(ahead, "ends")
+        ends = ahead.select("node", "root")
+        if ahead.filter("moved").isEmpty():
+            return ends

@@ -97,13 +97,13 @@ def train_language_model(docs: DataFrame, per_language: int = 500, landmarks: in
     """Fit a model to ``docs`` (``doc_id``, ``text``, ``lang``), on about ``per_language`` documents of each language.
 
     All languages are counted, and each document is drawn by a hash of its id. One window of each drawn text, at a hashed place, reaches the driver, so the sample's size does not depend on the data.
-    Rows without text or language are left out.
+    Rows without text or language are left out. If none is left, the model knows no language.
     """
     rows = docs.select("doc_id", F.col("text").cast("string").alias("text"), F.col("lang").cast("string").alias("lang"))
     rows = rows.filter(r"lang is not null and text rlike '\\p{L}'")
     counts = {r.lang: r["count"] for r in rows.groupBy("lang").count().collect()}
     if not counts:
-        raise ValueError("no document has both a language and letters")
+        return LanguageModel((), np.zeros((0, COLUMNS), np.float32), np.zeros((0, 0), np.float32))
     draw = F.pmod(F.xxhash64("doc_id", F.lit("draw")), F.lit(1 << 30)) / float(1 << 30)
     share = F.create_map(*[F.lit(x) for lang, n in counts.items() for x in (lang, min(1.0, per_language / n))])
     place = F.pmod(F.xxhash64("doc_id"), F.greatest(F.length("text") - WINDOW_BYTES, F.lit(0)) + 1)
@@ -117,8 +117,12 @@ def train_language_model(docs: DataFrame, per_language: int = 500, landmarks: in
 def predict_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """``docs`` with ``lang_pred`` and ``score`` (0 to 1) from the whole ``text``.
 
-    A null text, or one without a letter, gets ``und`` and score 0. Input columns of these names are replaced.
+    A null text, or one without a letter, gets ``und`` and score 0, and so does every text if the model knows no language.
+    Input columns of these names are replaced.
     """
+    if not model.languages:
+        unknown = [F.lit(UNKNOWN).alias("lang_pred"), F.lit(0.0).alias("score")]
+        return docs.select(*docs.drop("lang_pred", "score").columns, *unknown)
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     @F.pandas_udf("struct<name:string,score:double>")

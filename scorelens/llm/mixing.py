@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scorelens.sources.storage import new_output_dir
+from scorelens.llm.steps import stored
 
 #: Means beyond this are drawn as a sum of smaller ones, where exp(-mean) is still exact.
 MEAN_PER_DRAW = 500.0
@@ -54,9 +54,10 @@ def source_rates(docs: DataFrame, weights: DataFrame | None = None, exponent: fl
     else:
         wanted = weights.select(F.col(by).alias("wanted"), F.col("weight").cast("double").alias("weight"))
         targets = sizes.join(wanted, F.col("source").eqNullSafe(F.col("wanted")))
-    total = targets.agg(F.sum("size").alias("all_size"), F.sum("weight").alias("all_weight"))
-    rate = F.col("weight") / F.col("all_weight") * F.col("all_size") / F.col("size")
-    return targets.join(F.broadcast(total)).select("source", rate.alias("rate"))
+    targets = stored(targets.select("source", "size", "weight"), "source-sizes")
+    total = targets.agg(F.sum("size").alias("size"), F.sum("weight").alias("weight")).first()
+    rate = F.col("weight") / F.lit(total.weight) * F.lit(total.size) / F.col("size")
+    return targets.select("source", rate.cast("double").alias("rate"))
 
 
 def mix_sources(
@@ -76,10 +77,7 @@ def mix_sources(
     The rates have one row per source. They are stored first, so that Spark sees their size and
     sends them to the documents instead of shuffling texts by source.
     """
-    spark = docs.sparkSession
-    path = new_output_dir(spark, "source-rates")
-    source_rates(docs, weights, exponent, by).write.parquet(path)
-    rates = spark.read.parquet(path)
+    rates = stored(source_rates(docs, weights, exponent, by), "source-rates")
     doc = (docs.drop(copy_column) if copy_column else docs).select(F.struct("*").alias("doc"))
     key = [F.col("doc.doc_id"), F.xxhash64("doc.text")]
     counted = doc.join(rates, F.col(f"doc.{by}").eqNullSafe(F.col("source"))).select(

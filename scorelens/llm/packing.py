@@ -58,14 +58,14 @@ def best_cuts(places: np.ndarray, penalties: np.ndarray, limit: int) -> list[int
     return cuts[::-1]
 
 
-def _places(ids: np.ndarray, doc_ends: np.ndarray, ends_sentence: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _places(ids: np.ndarray, doc_ends: np.ndarray, ends_sentence: np.ndarray, stretch: int) -> tuple[np.ndarray, np.ndarray]:
     """Where windows may end among ``ids``, and the penalty of each place."""
     known = ends_sentence[np.minimum(ids, len(ends_sentence) - 1)]
     sentence = np.flatnonzero(known) + 1
     places = np.union1d(np.append(sentence, len(ids)), np.append(doc_ends, 0))
     gaps = np.diff(places)
-    wide = np.flatnonzero(gaps > STRETCH)
-    extra = [np.arange(places[i] + STRETCH, places[i + 1], STRETCH) for i in wide]
+    wide = np.flatnonzero(gaps > stretch)
+    extra = [np.arange(places[i] + stretch, places[i + 1], stretch) for i in wide]
     inner = np.concatenate(extra) if extra else np.empty(0, dtype=np.int64)
     places = np.union1d(places, inner)
     penalties = np.full(len(places), SENTENCE_PENALTY)
@@ -86,7 +86,7 @@ def _pack(batches: Iterator[pa.RecordBatch], definition, limit: int, end_id: int
         nonlocal sequence, docs, parts, size
         ids = np.frombuffer(b"".join(parts), dtype="<u4")
         doc_ends = np.cumsum([len(p) // 4 for p in parts])
-        places, penalties = _places(ids, doc_ends, encode.ends_sentence)
+        places, penalties = _places(ids, doc_ends, encode.ends_sentence, min(STRETCH, limit))
         cuts = places[best_cuts(places, penalties, limit)]
         if not last:
             cuts = cuts[:-1]
