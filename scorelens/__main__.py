@@ -11,11 +11,11 @@ import inspect
 
 from pyspark.sql import DataFrame
 
-from scorelens.plans import clean, distributions, end_to_end, generate, ingest, load, raters, refresh, reports, tables, validate
+from scorelens.plans import clean, decisions, distributions, end_to_end, generate, ingest, load, raters, refresh, reports, tables, validate
 from scorelens.session import build_session
 from scorelens.streaming import jobs as streaming
 
-MODULES = (reports, tables, clean, validate, load, end_to_end, ingest, refresh, raters, distributions, generate, streaming)
+MODULES = (reports, tables, clean, validate, load, end_to_end, ingest, refresh, raters, distributions, decisions, generate, streaming)
 
 
 def jobs() -> dict:

@@ -79,7 +79,9 @@ def merge_evaluations(spark: SparkSession, stored: DataFrame, added: DataFrame,
         parts = spark.read.schema("part string").parquet(target).where("part like 'stored-%'")
         copied = parts.agg(F.max(F.substring("part", 8, 20).cast("bigint"))).first()[0] or 0
     top = stored.agg(F.max("evaluation_id")).first()[0] or 0
-    fresh = stored.where(F.col("evaluation_id") > copied).select(*columns, F.lit(f"stored-{top}").alias("part"))
+    # The first copy takes every row, with or without an id.
+    fresh = stored.where(F.col("evaluation_id") > copied) if copied else stored
+    fresh = fresh.select(*columns, F.lit(f"stored-{top}").alias("part"))
     new = added.select(*columns, F.concat(F.lit("batch-"), "batch_id").alias("part"))
     fresh.unionByName(new).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("part").parquet(target)
 
