@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from scorelens.llm.components import connected_components
-from scorelens.llm.steps import stored
+from scorelens.llm.steps import limit_batches, stored
 from scorelens.llm.tokens import slices, texts_of
 
 SHINGLE_WORDS = 5
@@ -229,6 +229,7 @@ def near_duplicate_classes(
     they share one of their rarest runs of words, as all similar texts do. So no link between texts that share a band is
     lost, no group is expanded into all its pairs, and texts with a frequent passage in common are not compared for it.
     """
+    limit_batches(docs.sparkSession)
     rows = docs.select(
         F.col("doc_id").cast("bigint").alias("doc_id"),
         F.lower(F.col("text").cast("string")).alias("text"),

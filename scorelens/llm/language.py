@@ -16,6 +16,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from scorelens.llm.steps import limit_batches
+
 MAX_GRAM = 3
 #: Sequences are hashed to this many columns of a presence matrix.
 COLUMNS = 4096
@@ -123,6 +125,7 @@ def predict_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     if not model.languages:
         unknown = [F.lit(UNKNOWN).alias("lang_pred"), F.lit(0.0).alias("score")]
         return docs.select(*docs.drop("lang_pred", "score").columns, *unknown)
+    limit_batches(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     @F.pandas_udf("struct<name:string,score:double>")

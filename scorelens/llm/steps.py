@@ -2,11 +2,23 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from scorelens.sources.storage import new_output_dir
 
 
+#: Bytes of rows that Spark hands to a Python worker at a time.
+BATCH_BYTES = 4 << 20
+
+
+def limit_batches(spark: SparkSession) -> None:
+    """Hand rows to Python workers in batches of ``BATCH_BYTES`` at most, for the rest of the session.
+
+    Spark's own limit is 64 MB, which the executor and each of its Python workers hold several times over.
+    """
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """``df`` written to the shared folder and read back.
 
