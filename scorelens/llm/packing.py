@@ -128,6 +128,7 @@ def _pack(batches: Iterator[pa.RecordBatch], definition, limit: int, end_id: int
             size += docs[-1][2]
             if size >= max(BLOCK_IDS, 2 * limit):
                 yield packed(last=False)
+    encode.forget()
     if parts:
         yield packed(last=True)
 

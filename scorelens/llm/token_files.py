@@ -94,6 +94,7 @@ def _chunks(batches: Iterator[pa.RecordBatch], definition, end_id: int, plane_bi
             if size >= CHUNK_IDS:
                 yield closed()
                 chunk, start, size, doc_ids, parts = chunk + 1, start + size, 0, [], []
+    encode.forget()
     if parts:
         yield closed()
 

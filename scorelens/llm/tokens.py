@@ -1,8 +1,8 @@
 """Token ids of whole texts with a word-level BPE tokenizer.
 
 The tokenizer lower-cases, drops white space and never joins characters across it, so the ids of a
-text are the ids of its words in order. Words repeat far more often than texts, so each Python
-worker remembers the ids of the words it has met. The memory is a cache: it is emptied when it is
+text are the ids of its words in order. Words repeat far more often than texts, so each task
+remembers the ids of the words it has met. The memory is a cache: it is emptied when it is
 full, and results never depend on it.
 """
 
@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-#: Words and runs of letters or signs remembered per Python worker, about 200 bytes each.
+#: Words and runs of letters or signs remembered per task, about 200 bytes each.
 MAX_WORDS = 600_000
 MAX_RUNS = 1_000_000
 
@@ -80,6 +80,11 @@ class TextEncoder:
             self.words.runs.clear()
         return b"".join(map(self.words.__getitem__, text.split())) + end
 
+    def forget(self) -> None:
+        """Free the words met so far. Tasks do so when they end, since Python workers outlive them."""
+        self.words.clear()
+        self.words.runs.clear()
+
     @functools.cached_property
     def ends_sentence(self) -> np.ndarray:
         """For each id, whether its token closes a sentence."""
