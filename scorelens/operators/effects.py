@@ -3,7 +3,7 @@ move scores, and by how much.
 
 ``score = intercept + model + category + difficulty + criterion + evaluator`` is fitted by least
 squares over the non-null scores. Rows are first reduced to one cell per distinct combination of
-levels (count, score total, squared total); the normal equations are then sums over cells of
+levels (count, score total); the normal equations are then sums over cells of
 products of their (at most five) levels, so their size is the number of levels squared no matter
 how many scores there are. They are solved with a tiny ridge term (densely in one task for up to a
 few thousand levels, otherwise by distributed conjugate gradients), and each factor's effects are
@@ -47,7 +47,7 @@ def score_rows(evaluations: DataFrame, responses: DataFrame, prompts: DataFrame)
 
 
 def _normal_equations(rows: DataFrame) -> DataFrame:
-    cells = rows.groupBy(*FACTORS).agg(F.count(F.lit(1)).alias("n"), F.sum("y").alias("sy"), F.sum(F.col("y") ** 2).alias("syy"))
+    cells = rows.groupBy(*FACTORS).agg(F.count(F.lit(1)).alias("n"), F.sum("y").alias("sy"))
     levels = F.array(*[F.struct(F.lit(f).alias("factor"), F.col(f).alias("level")) for f in FACTORS])
     cells = cells.withColumn("levels", levels)
     one = cells.select(F.explode("levels").alias("a"), "n", "sy")
