@@ -26,8 +26,14 @@ def _replaced(docs: DataFrame, **new: Column) -> list[Column]:
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents in a recognised language. A missing ``lang`` is filled in."""
-    found = predict_languages(docs.select("text", F.struct("*").alias("doc")), train_language_model(docs))
+    """Documents in a recognised language. A missing ``lang`` is filled in.
+
+    If no document has a ``lang`` to learn from, all documents with a letter are kept as they are.
+    """
+    model = train_language_model(docs)
+    if not model.languages:
+        return docs.filter(F.col("text").rlike(r"\p{L}"))
+    found = predict_languages(docs.select("text", F.struct("*").alias("doc")), model)
     kept = found.filter((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= MIN_LANGUAGE_SCORE))
     return kept.select(_replaced(docs, lang=F.coalesce("doc.lang", "lang_pred")))
 

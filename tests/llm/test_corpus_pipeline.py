@@ -30,3 +30,10 @@ def test_stages_on_no_documents(spark):
     for _, stage in corpus_pipeline.STAGES:
         docs = stored(stage(spark, docs, ""), "none")
         assert docs.isEmpty()
+
+
+def test_documents_without_any_language_label_are_kept(spark):
+    texts = [sentences(1, 80), "né", None, " ", "123"]
+    docs = documents(spark, [(i, t, None, "web", 1) for i, t in enumerate(texts)])
+    kept = corpus_pipeline.identify_language(spark, docs, "")
+    assert kept.columns == docs.columns and sorted(r.doc_id for r in kept.collect()) == [0, 1]
