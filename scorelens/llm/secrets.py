@@ -1,24 +1,25 @@
 """Finding credentials in texts, with DataFrame functions only.
 
 Three patterns find assignments (``password: ...``), cloud access keys and long hexadecimal runs. Beyond
-them, a battery of randomness tests looks at every long run of key characters. The encoding of a run
-(hexadecimal, base 32 or base 64) is inferred from its characters, and three tests ask whether its symbols are
-uniform draws from that alphabet:
+them, every long run of key characters is tested. The encoding of a run (hexadecimal, base 32 or base 64) is inferred
+from its characters, and the run counts as random if two things hold.
+
+First, it is no ordinary text. A fixed model describes words, paths, slugs, names in any case, numbers and lines of
+dashes: pieces of letters in one case, digits or signs, with usual letter frequencies. The probability of the run under
+this model, divided by that of a uniform draw from its alphabet, bounds the p-value of taking ordinary text for a key
+(Markov's inequality), at any length. The Benjamini-Hochberg procedure keeps the expected share of false discoveries among the runs of each text at
+``false_discovery_rate``. So the secrets of a text never depend on other texts.
+
+Second, a battery of randomness tests does not reject that its symbols are uniform draws from that alphabet:
 
 * chi-squared: do all symbols occur equally often?
 * runs: does the run switch between the halves of the alphabet as often as chance would?
 * serial correlation: does a symbol tell anything about the next one?
-
-Their statistics add up to one departure from randomness, near 3 for a random key and growing with length
-for words. How small it must be depends on the length, since short words can look random. The
-threshold of each encoding and length band therefore comes from the data: runs of letters in ordinary case
-are taken as words, and the threshold is the largest departure at which words make up at most a
-``false_discovery_rate`` of the runs found.
 """
 
 from __future__ import annotations
 
-from itertools import accumulate, groupby
+from math import log
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,7 +28,11 @@ ASSIGNMENT = r"""((?i)password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*[
 ACCESS_KEY = "AKIA[A-Z0-9]{16,}"
 HEX_RUN = "[0-9a-f]{24,}"
 KEY_RUN = "[A-Za-z0-9+/_-]{20,}"
-ORDINARY_CASE = "^([A-Z]?[a-z]+|[A-Z]+)$"
+#: A piece of ordinary text; one in six characters starts a new one.
+PIECE = "[A-Z]?[a-z]+|[A-Z]+|[0-9]+|[+/_-]+"
+PIECE_KINDS, PIECE_START = 5, 1 / 6
+#: Characters of ordinary text and how often each occurs among those of its kind.
+FREQUENCIES = {"e": 0.12, "tainosr": 0.072, "lhdcum": 0.036, "bfgjkpqvwxyz": 0.0133, "0123456789": 0.1, "+/_-": 0.25}
 
 #: Kinds of spans in the order in which those with the same start are listed.
 KINDS = ("assign", "access", "hex", "random")
@@ -36,8 +41,8 @@ ALPHABETS = {
     32: "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567",
     64: "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/",
 }
-#: Departures are counted in bins of this width, up to this many bins.
-BIN_WIDTH, BINS = 0.5, 200
+#: Random keys depart further in one of a thousand cases (chi-squared with three degrees of freedom).
+MAX_DEPARTURE = 16.27
 
 SPAN = "struct<start:int,kind:int,end:int>"
 
@@ -96,53 +101,51 @@ def departure(value: Column, size: int) -> Column:
     return chi * chi + F.aggregate(symbols, zero, step, others)
 
 
-def key_runs(text: Column) -> Column:
-    """Runs of key characters as (start, end, cell, bin, is_word): ``cell`` is the encoding and length band, ``bin``
-    the departure from randomness."""
+def text_p_value(value: Column, size: Column) -> Column:
+    """At most how likely ordinary text looks as much like a random key over ``size`` symbols as ``value`` does."""
+    n = F.length(value)
+    pieces = F.regexp_count(value, F.lit(PIECE))
+    # The encoding is the best of three.
+    logs = n * F.log(size.cast("double")) + log(len(ALPHABETS))
+    logs += pieces * log(PIECE_START / PIECE_KINDS) + (n - pieces) * log(1 - PIECE_START)
+    for chars, share in FREQUENCIES.items():
+        logs += (n - F.length(F.translate(F.lower(value), chars, ""))) * log(share)
+    return F.exp(F.least(logs, F.lit(0.0)))
 
-    def tested(run: Column) -> Column:
-        value = F.translate(run["value"], "-_", "+/")
+
+def random_runs(text: Column, false_discovery_rate: float) -> Column:
+    """Runs of key characters that look random, as (start, end, value, size, p)."""
+
+    def sized(run: Column) -> Column:
+        value = run["value"]
         size = F.when(value.rlike("^([0-9a-f]+|[0-9A-F]+)$"), 16).when(value.rlike("^[A-Z2-7]+$"), 32).otherwise(64)
+        return F.struct(run["start"].alias("start"), run["end"].alias("end"), value.alias("value"), size.alias("size"))
+
+    def rated(run: Column) -> Column:
+        return run.withField("p", text_p_value(run["value"], run["size"]))
+
+    def uniform(run: Column) -> Column:
+        value = F.translate(run["value"], "-_", "+/")
         far = (
-            F.when(size == 16, departure(F.lower(value), 16))
-            .when(size == 32, departure(value, 32))
+            F.when(run["size"] == 16, departure(F.lower(value), 16))
+            .when(run["size"] == 32, departure(value, 32))
             .otherwise(departure(value, 64))
         )
-        band = F.least(F.floor(F.log2(F.length(value)) * 2), F.lit(20)).cast("int")
-        return F.struct(
-            run["start"].alias("start"),
-            run["end"].alias("end"),
-            (size * 100 + band).alias("cell"),
-            F.least(F.floor(far / BIN_WIDTH), F.lit(BINS)).cast("int").alias("bin"),
-            value.rlike(ORDINARY_CASE).alias("is_word"),
-        )
+        return far <= MAX_DEPARTURE
 
-    return F.transform(matches(text, KEY_RUN), tested)
+    def discovered(runs: Column) -> Column:
+        """The runs up to the last one, by p-value, that is within its share of the rate."""
+        ordered = F.array_sort(F.transform(runs, lambda r: r["p"]))
+        share = false_discovery_rate / F.size(runs)
+        limit = F.array_max(F.transform(ordered, lambda p, i: F.when(p <= share * (i + 1), p).otherwise(-1.0)))
+        return F.filter(runs, lambda r: r["p"] <= limit)
 
+    # One-element arrays give intermediate results a name, so that they are computed once.
+    runs = F.array(F.transform(F.transform(matches(text, KEY_RUN), sized), rated))
+    return F.filter(F.flatten(F.transform(runs, discovered)), uniform)
 
-def random_bins(docs: DataFrame, false_discovery_rate: float = 0.05) -> dict[int, int]:
-    """For each encoding and length band, the last bin of departures that counts as random.
 
-    All texts of ``docs`` are counted. At most one row per cell and bin reaches the driver: 3 encodings, 21
-    bands and 201 bins.
-    """
-    runs = docs.select(F.explode(key_runs(F.col("text").cast("string"))).alias("run")).select("run.*")
-    counts = runs.groupBy("cell", "bin").agg(
-        F.count("*").alias("n"), F.sum(F.col("is_word").cast("bigint")).alias("words")
-    )
-    out = {}
-    for cell, rows in groupby(counts.orderBy("cell", "bin").collect(), key=lambda r: r.cell):
-        rows = list(rows)
-        seen = accumulate(r.n for r in rows)
-        words = accumulate(r.words for r in rows)
-        # One more word than seen keeps a cell with few runs from proving anything.
-        passed = [r.bin for r, n, w in zip(rows, seen, words) if (w + 1) / n <= false_discovery_rate]
-        if passed:
-            out[cell] = max(passed)
-    return out
-
-
-def secret_spans(text: Column, bins: dict[int, int]) -> Column:
+def secret_spans(text: Column, false_discovery_rate: float = 0.05) -> Column:
     """All secrets of ``text`` as an array of (start, kind, end), in order; null counts as empty.
 
     ``kind`` is an index into ``KINDS``. Runs that look random are added where no pattern has found anything.
@@ -160,10 +163,7 @@ def secret_spans(text: Column, bins: dict[int, int]) -> Column:
         spans(1, matches(text, ACCESS_KEY)),
         spans(2, matches(text, HEX_RUN)),
     )
-    if not bins:
-        return F.array_sort(base)
-    limits = F.create_map(*[F.lit(x) for pair in bins.items() for x in pair])
-    random = F.filter(key_runs(text), lambda r: ~r["is_word"] & (r["bin"] <= F.try_element_at(limits, r["cell"])))
+    random = random_runs(text, false_discovery_rate)
     free = lambda r: ~F.exists(base, lambda b: (b["start"] < r["end"]) & (r["start"] < b["end"]))
     return F.array_sort(F.concat(base, spans(3, F.filter(random, free))))
 
@@ -172,11 +172,9 @@ def find_secrets(docs: DataFrame, false_discovery_rate: float = 0.05) -> DataFra
     """``docs`` with a column ``secrets``: the secrets of ``text`` as an array of (start, kind, end).
 
     An input column of that name is replaced. Every row is kept; null and empty texts have no secrets.
-    The texts are read twice, first for the thresholds of the randomness tests. Nothing is shuffled but
-    the counts behind them.
+    Each text is judged by itself, so nothing is shuffled.
     """
-    bins = random_bins(docs, false_discovery_rate)
-    return docs.withColumn("secrets", secret_spans(F.col("text"), bins))
+    return docs.withColumn("secrets", secret_spans(F.col("text"), false_discovery_rate))
 
 
 def redact(text: Column, spans: Column, mask: str = "[secret]") -> Column:
