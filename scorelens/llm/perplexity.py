@@ -1,9 +1,15 @@
-"""Text quality by the perplexity of an interpolated modified Kneser-Ney model.
+"""Text quality by the perplexity of an interpolated modified Kneser-Ney model of words.
 
-The model predicts each byte of a text from the bytes before it. It is trained on trusted text only. A
-sequence of up to seven bytes fits into a bigint, so the sequence itself is the join key: its history is the number without
-the last byte, and its suffix the number without the first. All counts, discounts and interpolation weights come from
-joins and aggregations over the table of distinct sequences, which are dealt by sequence.
+The model predicts each word of a text from the two words before it. It is trained on trusted text only. Words are
+hashed to 32 bits, and a run of up to three words is held in two columns: ``head`` has all words but the last (0 if there are none)
+and ``last`` the last one. All counts, discounts and interpolation weights come from joins and aggregations over the table of
+distinct runs, which are dealt by run and grow with the trusted text.
+
+The logarithm of a word's probability is a sum with one term for each run that ends there or serves as history,
+and runs that the model has not seen add nothing. So one join of the texts' runs with the table of terms scores every text.
+
+Word order alone does not tell a page that repeats one common word from prose, since common words are likely anywhere. Texts are
+therefore scored as collections of runs: the i-th occurrence of the same three words in a text costs another log(i).
 """
 
 from __future__ import annotations
@@ -15,39 +21,91 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scorelens.llm.steps import stored
+from scorelens.llm.steps import limit_batches, stored
 from scorelens.llm.tokens import slices, texts_of
 
-ORDER = 5
+ORDER = 3
+#: Stands before the first word of a text and after the last.
+EDGE = 1
+WORD_MASK = (1 << 32) - 1
 #: Tables of more rows (about 120 bytes each in memory) are joined by shuffling both sides instead of being sent to every executor.
 MAX_BROADCAST_ROWS = 1_000_000
 
+# White space is 0, signs are 1, and letters, digits and everything beyond ASCII are 2.
+_KIND = np.array([2 if c > 127 or chr(c).isalnum() or c == 95 else int(c > 32) for c in range(256)], dtype=np.int8)
+_ODD = np.uint64(0x9E3779B97F4A7C15)
+_BYTE = (np.arange(1, 257, dtype=np.uint64) * _ODD) ^ ((np.arange(1, 257, dtype=np.uint64) * _ODD) >> np.uint64(29))
+_BYTE[_KIND == 0] = 0
+_PLACE = np.cumprod(np.full(4096, 0xD6E8FEB86659FD93, dtype=np.uint64))
+
 
-def sequences(text: bytes, order: int) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct runs of ``order`` bytes of ``text`` as numbers, and their counts.
+def words(text: bytes) -> np.ndarray:
+    """The words of ``text`` as numbers from 2 to 2^32 - 1. Signs between words are words too.
 
-    White space counts as one blank, and the text starts after ``order`` - 1 blanks, so each byte is predicted once.
+    Characters from U+2000 to U+9FFF (typographic signs, kana, Chinese) count one by one, as no spaces part them.
     """
-    padded = b" " * (order - 1) + b" ".join(text.split())
-    data = np.frombuffer(padded, dtype=np.uint8).astype(np.int64)
-    n = max(len(data) - order + 1, 0)
-    code = np.zeros(n, dtype=np.int64)
-    for k in range(order):
-        code = (code << 8) | data[k : k + n]
-    return np.unique(code, return_counts=True)
+    data = np.frombuffer(text, dtype=np.uint8)
+    kind = _KIND[data]
+    single = (data >= 0xE2) & (data <= 0xE9)
+    start = single.copy()
+    start[:1] = True
+    start[1:] |= kind[1:] != kind[:-1]
+    start[3:] |= single[:-3]
+    first = np.flatnonzero(start & (kind > 0))
+    if not len(first):
+        return np.zeros(0, dtype=np.int64)
+    data = data[first[0] :]
+    first = first - first[0]
+    place = np.arange(len(data)) - np.repeat(first, np.diff(first, append=len(data)))
+    code = np.add.reduceat(_BYTE[data] * _PLACE[np.minimum(place, len(_PLACE) - 1)], first)
+    code = (code ^ (code >> np.uint64(32))) * _ODD
+    return np.maximum(code >> np.uint64(32), np.uint64(2)).astype(np.int64)
+
+
+def runs(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """``head``, ``last`` and count of the distinct runs of three words of ``text``, edges included."""
+    own = words(text)
+    if not len(own):
+        return own, own, own
+    padded = np.concatenate([[EDGE, EDGE], own, [EDGE]])
+    head, last = (padded[:-2] << 32) | padded[1:-1], padded[2:]
+    order = np.lexsort((last, head))
+    head, last = head[order], last[order]
+    new = np.flatnonzero(np.append(True, (head[1:] != head[:-1]) | (last[1:] != last[:-1])))
+    return head[new], last[new], np.diff(new, append=len(head))
+
+
+def shares(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """``head``, ``last`` and share of the distinct runs of one to three words of ``text``.
+
+    A share is a count divided by the number of predicted words. The run without words has the cost of repeated runs.
+    """
+    head, last, n = runs(text)
+    if not len(n):
+        return head, last, n.astype(float)
+    total = n.sum()
+    logs = np.concatenate([[0.0], np.cumsum(np.log(np.arange(1, n.max() + 1)))])
+    # Each pair of words ends one run of three, but for the two edges at the start.
+    pair, of_pair = np.unique(np.append(((head & WORD_MASK) << 32) | last, (EDGE << 32) | EDGE), return_inverse=True)
+    word, of_word = np.unique(last, return_inverse=True)
+    zeros = np.zeros(len(word) + 1, dtype=np.int64)
+    return (
+        np.concatenate([head, (pair >> 32) & WORD_MASK, zeros]),
+        np.concatenate([last, pair & WORD_MASK, word, [0]]),
+        np.concatenate([n, np.bincount(of_pair, np.append(n, 1)), np.bincount(of_word, n), [logs[n].sum()]]) / total,
+    )
 
 
-def _counted(batches: Iterator[pa.RecordBatch], order: int) -> Iterator[pa.RecordBatch]:
+def _taken(batches: Iterator[pa.RecordBatch], take, number: pa.DataType) -> Iterator[pa.RecordBatch]:
+    """``text_key`` and what ``take`` finds in each text, one row per run."""
     for batch in slices(batches):
-        found = [sequences(t, order) for t in texts_of(batch)]
-        yield pa.RecordBatch.from_arrays(
-            [
-                *[batch.column(c) for c in ("doc_id", "lang", "trusted", "held_out")],
-                pa.array([c for c, _ in found], pa.list_(pa.int64())),
-                pa.array([n.astype(np.int32) for _, n in found], pa.list_(pa.int32())),
-            ],
-            names=["doc_id", "lang", "trusted", "held_out", "sequences", "counts"],
-        )
+        found = [take(t) for t in texts_of(batch)]
+        key = np.repeat(batch.column("text_key").to_numpy(), [len(n) for *_, n in found])
+        if len(key):
+            head, last, n = (np.concatenate(x) for x in zip(*found))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(key), pa.array(head), pa.array(last), pa.array(n, number)], names=["text_key", "head", "last", "n"]
+            )
 
 
 def _sized(df: DataFrame) -> DataFrame:
@@ -64,87 +122,89 @@ def _discounts(counts: DataFrame) -> list[float]:
     return [min(max(d, 0.1), i - 0.05) for i, d in enumerate(raw, 1)]
 
 
-def kneser_ney(counts: DataFrame, wanted: DataFrame, order: int = ORDER) -> DataFrame:
-    """The probability of the last byte of each ``wanted`` sequence after the others: ``sequence``, ``p``.
+def kneser_ney(counts: DataFrame) -> tuple[DataFrame, float]:
+    """The terms of the model (``head``, ``last``, ``term``) and the logarithm of an unknown word's probability.
 
-    ``counts`` has the trusted text's distinct sequences of ``order`` bytes and how often each occurs (``n``). Shorter
-    sequences count the different bytes seen before them.
+    ``counts`` has the trusted text's distinct runs of three words and how often each occurs (``n``). Shorter runs count the
+    different words seen before them. The logarithm of the probability of c after a and b is that of an unknown word plus all terms
+    of the runs abc, ab, bc, b (as history) and c. A run may have two terms, as history and as a run of its own. All words never seen share
+    the probability of one unknown word.
     """
-    levels = {order: counts}
-    needed = {order: wanted.select("sequence")}
-    for k in range(order - 1, 0, -1):
-        suffix = F.col("sequence").bitwiseAND((1 << 8 * k) - 1).alias("sequence")
-        levels[k] = stored(levels[k + 1].groupBy(suffix).agg(F.count("*").alias("n")), "byte-counts")
-        needed[k] = needed[k + 1].select(suffix).distinct()
-    lower = None
-    for k in range(1, order + 1):
+    suffix = {k: [F.col("head").bitwiseAND(WORD_MASK if k == 3 else 0).alias("head"), "last"] for k in (2, 3)}
+    levels = {ORDER: counts}
+    for k in range(ORDER - 1, 0, -1):
+        levels[k] = stored(levels[k + 1].groupBy(*suffix[k + 1]).agg(F.count("*").alias("n")), "word-counts")
+    known = levels[1].agg(F.count("*").alias("words"), F.sum("n").alias("total")).first()
+    terms, lower, unknown = [], None, 0.0
+    for k in range(1, ORDER + 1):
         d1, d2, d3 = _discounts(levels[k])
         discount = F.when(F.col("n") == 1, d1).when(F.col("n") == 2, d2).otherwise(d3)
-        history = F.shiftright("sequence", 8)
-        after = levels[k].groupBy(history.alias("history")).agg(F.sum("n").alias("total"), F.sum(discount).alias("left"))
-        own = needed[k].join(levels[k], "sequence", "left").withColumn("history", history)
-        own = own.join(after, "history", "left")
         if lower is None:
-            own = own.withColumn("below", F.lit(1 / 256))
+            left = levels[k].agg(F.sum(discount)).first()[0]
+            spare = left / known.total if known.words else 1.0
+            unknown = float(np.log(spare / (known.words + 1)))
+            own = levels[k].select("*", F.lit(known.total).alias("total"), F.lit(unknown).alias("rest"))
         else:
-            own = own.withColumn("suffix", F.col("sequence").bitwiseAND((1 << 8 * (k - 1)) - 1)).join(
-                lower.select(F.col("sequence").alias("suffix"), F.col("p").alias("below")), "suffix"
-            )
-        seen = F.coalesce((F.col("n") - discount) / F.col("total"), F.lit(0.0))
-        spare = F.coalesce(F.col("left") / F.col("total"), F.lit(1.0))
-        lower = stored(own.select("sequence", (seen + spare * F.col("below")).alias("p")), "byte-probabilities")
-    return lower
-
-
-def text_perplexity(docs: DataFrame, trusted: Column, order: int = ORDER) -> DataFrame:
-    """``doc_id``, ``lang``, ``held_out`` and ``perplexity`` per byte of each row of ``docs`` (``doc_id``, ``text``, ``lang``).
+            before = [F.shiftrightunsigned("head", 32).alias("h"), F.col("head").bitwiseAND(WORD_MASK).alias("l")]
+            after = levels[k].groupBy(*before).agg(F.sum("n").alias("total"), F.sum(discount).alias("left"))
+            after = stored(after.select("h", "l", "total", F.log(F.col("left") / F.col("total")).alias("spare")), "word-histories")
+            terms.append(after.select(F.col("h").alias("head"), F.col("l").alias("last"), F.col("spare").alias("term")))
+            short = lower.select(F.col("head").alias("sh"), F.col("last").alias("sl"), "log_p")
+            own = levels[k].select("*", *before, suffix[k][0].alias("sh"), F.col("last").alias("sl"))
+            own = own.join(_sized(after), ["h", "l"]).join(_sized(short), ["sh", "sl"])
+            own = own.withColumn("rest", F.col("spare") + F.col("log_p"))
+        log_p = F.log((F.col("n") - discount) / F.col("total") + F.exp("rest"))
+        lower = stored(own.select("head", "last", log_p.alias("log_p"), (log_p - F.col("rest")).alias("term")), "word-probabilities")
+        terms.append(lower.select("head", "last", "term"))
+    for more in terms[1:]:
+        terms[0] = terms[0].union(more)
+    return terms[0], unknown
+
+
+def text_perplexity(docs: DataFrame, trusted: Column) -> DataFrame:
+    """``doc_id``, ``lang``, ``held_out`` and ``perplexity`` per word of each row of ``docs`` (``doc_id``, ``text``, ``lang``).
 
     ``trusted`` tells which rows are known to be good; null means no. The model learns from four fifths of them. The others,
     drawn by a hash of their ids, are ``held_out`` to show how good text scores that the model has not seen. Every text is
-    scored whole. A null or blank text has no perplexity. Rows that share an id are scored one by one; other columns are ignored.
+    scored whole, and repeated runs of words raise its perplexity. A null or blank text has none. Other columns are ignored.
     """
+    limit_batches(docs.sparkSession)
     fold = F.pmod(F.xxhash64("doc_id", F.lit("held out")), F.lit(5))
+    text = F.lower(F.coalesce(F.col("text").cast("string"), F.lit("")))
     rows = docs.select(
         F.col("doc_id").cast("bigint").alias("doc_id"),
         F.col("lang").cast("string").alias("lang"),
         F.coalesce(trusted & (fold != 0), F.lit(False)).alias("trusted"),
         F.coalesce(trusted & (fold == 0), F.lit(False)).alias("held_out"),
-        F.lower(F.coalesce(F.col("text").cast("string"), F.lit(""))).alias("text"),
-    )
-    counted = rows.mapInArrow(
-        lambda b: _counted(b, order),
-        "doc_id bigint, lang string, trusted boolean, held_out boolean, sequences array<bigint>, counts array<int>",
-    )
-    pairs = F.explode(F.arrays_zip(F.col("sequences").alias("sequence"), F.col("counts").alias("n"))).alias("pair")
-    all_counts = stored(
-        counted.select("trusted", pairs).groupBy(F.col("pair.sequence").alias("sequence")).agg(
-            F.sum(F.when(F.col("trusted"), F.col("pair.n")).otherwise(0)).alias("n")
-        ),
-        "byte-counts",
+        text.alias("text"),
+        F.xxhash64(text).alias("text_key"),
     )
-    model = kneser_ney(all_counts.filter("n > 0"), all_counts, order)
-    logs = _sized(model.select("sequence", F.log("p").alias("log_p")))
-    each = counted.withColumn("row", F.monotonically_increasing_id()).select("row", "doc_id", "lang", "held_out", pairs)
-    scored = each.select("row", "doc_id", "lang", "held_out", "pair.*").join(logs, "sequence")
-    sums = scored.groupBy("row", "doc_id", "lang", "held_out").agg(
-        F.exp(-F.sum(F.col("n") * F.col("log_p")) / F.sum("n")).alias("perplexity")
+    learned = rows.filter("trusted").select("text_key", "text").mapInArrow(
+        lambda b: _taken(b, runs, pa.int64()), "text_key bigint, head bigint, last bigint, n bigint"
     )
-    blank = rows.filter(~F.col("text").rlike(r"[^ \t\n\r\x0b\f]")).select(
-        "doc_id", "lang", "held_out", F.lit(None).cast("double").alias("perplexity")
+    terms, unknown = kneser_ney(stored(learned.groupBy("head", "last").agg(F.sum("n").alias("n")), "word-counts"))
+    run_key = F.xxhash64("head", "last").alias("run_key")
+    repeats = docs.sparkSession.range(1).select(F.lit(0).cast("bigint").alias("head"), F.lit(0).cast("bigint").alias("last"), F.lit(-1.0).alias("term"))
+    terms = _sized(stored(terms.union(repeats).select(run_key, "term"), "word-terms"))
+    found = rows.select("text_key", "text").mapInArrow(
+        lambda b: _taken(b, shares, pa.float64()), "text_key bigint, head bigint, last bigint, n double"
     )
-    return sums.drop("row").union(blank)
+    is_text = ((F.col("head") == 0) & (F.col("last") == 0)).alias("is_text")
+    each = found.select("text_key", run_key, "n", is_text).join(terms, "run_key")
+    # Rows with the same text add up under one key, so their sum is divided by their number.
+    mean = F.sum(F.col("n") * F.col("term")) / F.count_if("is_text")
+    scores = stored(each.groupBy("text_key").agg(F.exp(-mean - unknown).alias("perplexity")), "text-scores")
+    return rows.join(_sized(scores), "text_key", "left").select("doc_id", "lang", "held_out", "perplexity")
 
 
-def rate_quality(
-    docs: DataFrame, trusted: Column, quantile: float = 0.99, slack: float = 1.25, order: int = ORDER
-) -> DataFrame:
+def rate_quality(docs: DataFrame, trusted: Column, quantile: float = 0.99, slack: float = 1.25) -> DataFrame:
     """``doc_id``, ``lang``, ``perplexity``, ``threshold`` and ``keep`` for each row of ``docs``.
 
     A text is kept if its perplexity is at most ``slack`` times the ``quantile`` of held-out trusted texts of its language. The slack
     allows for languages with few of them. Null is a language of its own. A language without held-out text has no threshold
     and keeps everything but blank texts.
     """
-    scored = stored(text_perplexity(docs, trusted, order), "perplexity")
+    scored = stored(text_perplexity(docs, trusted), "perplexity")
     limits = scored.filter("held_out").groupBy(F.col("lang").alias("of")).agg(
         (F.percentile_approx("perplexity", quantile, 10_000) * slack).alias("threshold")
     )
