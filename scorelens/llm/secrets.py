@@ -10,7 +10,8 @@ this model, divided by that of a uniform draw from its alphabet, bounds the p-va
 (Markov's inequality), at any length. The Benjamini-Hochberg procedure keeps the expected share of false discoveries among the runs of each text at
 ``false_discovery_rate``. So the secrets of a text never depend on other texts.
 
-Second, a battery of randomness tests does not reject that its symbols are uniform draws from that alphabet:
+Second, a battery of randomness tests does not reject that its symbols are uniform draws from that alphabet. The p-values of the
+battery go through the same procedure, so that a text with many keys does not lose some of them by chance:
 
 * chi-squared: do all symbols occur equally often?
 * runs: does the run switch between the halves of the alphabet as often as chance would?
@@ -19,11 +20,13 @@ Second, a battery of randomness tests does not reject that its symbols are unifo
 
 from __future__ import annotations
 
-from math import log
+from math import log, pi
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from scorelens.llm.spans import apart, bound, masked, matches
+
 ASSIGNMENT = r"""((?i)password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 ACCESS_KEY = "AKIA[A-Z0-9]{16,}"
 HEX_RUN = "[0-9a-f]{24,}"
@@ -41,29 +44,10 @@ ALPHABETS = {
     32: "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567",
     64: "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/",
 }
-#: Random keys depart further in one of a thousand cases (chi-squared with three degrees of freedom).
-MAX_DEPARTURE = 16.27
-
-SPAN = "struct<start:int,kind:int,end:int>"
-
-
-def matches(text: Column, pattern: str) -> Column:
-    """Leftmost non-overlapping matches of ``pattern`` as an array of (start, end, value).
-
-    Positions count code points from 0; the end is exclusive.
-    """
-    found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    none = F.array().cast("array<struct<start:int,end:int,value:string>>")
-
-    def add(done: Column, pair: Column) -> Column:
-        last = F.when(F.size(done) > 0, F.element_at(done, -1)["end"]).otherwise(0)
-        start = last + F.length(pair["gap"])
-        item = F.struct(start.alias("start"), (start + F.length(pair["value"])).alias("end"), pair["value"].alias("value"))
-        return F.concat(done, F.array(item))
+#: Expected share of random keys among the runs that the battery rejects.
+REJECTION_RATE = 0.001
 
-    gaps = F.slice(F.split(text, pattern, -1), F.lit(1), F.size(found))
-    pairs = F.arrays_zip(gaps.alias("gap"), found.alias("value"))
-    return F.when(text.rlike(pattern), F.aggregate(pairs, none, add)).otherwise(none)
+SPANS = "array<struct<start:int,kind:int,end:int>>"
 
 
 def departure(value: Column, size: int) -> Column:
@@ -98,7 +82,23 @@ def departure(value: Column, size: int) -> Column:
         serial = s["product"] / s["square"] * F.sqrt(n)
         return runs * runs + serial * serial
 
-    return chi * chi + F.aggregate(symbols, zero, step, others)
+    return F.pow(chi, F.lit(2.0)) + F.aggregate(symbols, zero, step, others)
+
+
+def departure_p_value(square: Column) -> Column:
+    """How likely a random key departs from uniformity by ``square`` or more (chi-squared with three degrees of freedom)."""
+    root = F.sqrt(square / 2)
+    t = 1 / (1 + 0.3275911 * root)
+    # A polynomial for the complementary error function, with an error below 2e-7.
+    erfc = t * (0.254829592 + t * (-0.284496736 + t * (1.421413741 + t * (-1.453152027 + t * 1.061405429))))
+    return F.exp(-square / 2) * (erfc + root * 2 / pi**0.5)
+
+
+def discoveries(runs: Column, p: str, rate: float) -> Column:
+    """The largest p-value (field ``p``) of the bound array ``runs`` that the Benjamini-Hochberg procedure rejects, or -1."""
+    ordered = F.array_sort(F.transform(runs, lambda r: r[p]))
+    limits = F.transform(ordered, lambda x, i: F.when(x <= rate * (i + 1) / F.size(runs), x).otherwise(-1.0))
+    return F.coalesce(F.array_max(limits), F.lit(-1.0))
 
 
 def text_p_value(value: Column, size: Column) -> Column:
@@ -115,34 +115,29 @@ def text_p_value(value: Column, size: Column) -> Column:
 
 def random_runs(text: Column, false_discovery_rate: float) -> Column:
     """Runs of key characters that look random, as (start, end, value, size, p)."""
+    kind = "struct<start:int,end:int,value:string,size:int,p:double>"
 
-    def sized(run: Column) -> Column:
+    def rated(run: Column) -> Column:
         value = run["value"]
         size = F.when(value.rlike("^([0-9a-f]+|[0-9A-F]+)$"), 16).when(value.rlike("^[A-Z2-7]+$"), 32).otherwise(64)
-        return F.struct(run["start"].alias("start"), run["end"].alias("end"), value.alias("value"), size.alias("size"))
+        return F.struct(run["start"], run["end"], value, size, text_p_value(value, size)).cast(kind)
 
-    def rated(run: Column) -> Column:
-        return run.withField("p", text_p_value(run["value"], run["size"]))
-
-    def uniform(run: Column) -> Column:
-        value = F.translate(run["value"], "-_", "+/")
-        far = (
-            F.when(run["size"] == 16, departure(F.lower(value), 16))
-            .when(run["size"] == 32, departure(value, 32))
-            .otherwise(departure(value, 64))
+    def tested(run: Column) -> Column:
+        far = lambda value: (
+            F.when(run["size"] == 16, departure(F.lower(value), 16)).when(run["size"] == 32, departure(value, 32)).otherwise(departure(value, 64))
         )
-        return far <= MAX_DEPARTURE
+        return run.withField("p", bound(bound(F.translate(run["value"], "-_", "+/"), far), departure_p_value))
 
-    def discovered(runs: Column) -> Column:
-        """The runs up to the last one, by p-value, that is within its share of the rate."""
-        ordered = F.array_sort(F.transform(runs, lambda r: r["p"]))
-        share = false_discovery_rate / F.size(runs)
-        limit = F.array_max(F.transform(ordered, lambda p, i: F.when(p <= share * (i + 1), p).otherwise(-1.0)))
-        return F.filter(runs, lambda r: r["p"] <= limit)
+    def within(runs: Column) -> Column:
+        """Runs that are no ordinary text."""
+        return bound(discoveries(runs, "p", false_discovery_rate), lambda limit: F.filter(runs, lambda r: r["p"] <= limit))
 
-    # One-element arrays give intermediate results a name, so that they are computed once.
-    runs = F.array(F.transform(F.transform(matches(text, KEY_RUN), sized), rated))
-    return F.filter(F.flatten(F.transform(runs, discovered)), uniform)
+    def uniform(runs: Column) -> Column:
+        """Runs that the battery does not reject."""
+        return bound(discoveries(runs, "p", REJECTION_RATE), lambda limit: F.filter(runs, lambda r: r["p"] > limit))
+
+    unusual = bound(F.transform(matches(text, KEY_RUN), rated), within)
+    return bound(F.transform(unusual, tested), uniform)
 
 
 def secret_spans(text: Column, false_discovery_rate: float = 0.05) -> Column:
@@ -151,21 +146,15 @@ def secret_spans(text: Column, false_discovery_rate: float = 0.05) -> Column:
     ``kind`` is an index into ``KINDS``. Runs that look random are added where no pattern has found anything.
     """
     text = F.coalesce(text.cast("string"), F.lit(""))
-
-    def spans(kind: int, found: Column) -> Column:
-        return F.transform(
-            found, lambda m: F.struct(m["start"].alias("start"), F.lit(kind).alias("kind"), m["end"].alias("end"))
-        )
-
+    spans = lambda kind, found: F.transform(found, lambda m: F.struct(m["start"], F.lit(kind), m["end"])).cast(SPANS)
     long_enough = lambda m: F.length(F.regexp_extract(m["value"], ASSIGNMENT, 2)) >= 6
     base = F.concat(
         spans(0, F.filter(matches(text, ASSIGNMENT), long_enough)),
         spans(1, matches(text, ACCESS_KEY)),
         spans(2, matches(text, HEX_RUN)),
     )
-    random = random_runs(text, false_discovery_rate)
-    free = lambda r: ~F.exists(base, lambda b: (b["start"] < r["end"]) & (r["start"] < b["end"]))
-    return F.array_sort(F.concat(base, spans(3, F.filter(random, free))))
+    free = lambda found: bound(random_runs(text, false_discovery_rate), lambda runs: apart(runs, found))
+    return bound(base, lambda found: F.array_sort(F.concat(found, spans(3, free(found)))))
 
 
 def find_secrets(docs: DataFrame, false_discovery_rate: float = 0.05) -> DataFrame:
@@ -179,15 +168,7 @@ def find_secrets(docs: DataFrame, false_discovery_rate: float = 0.05) -> DataFra
 
 def redact(text: Column, spans: Column, mask: str = "[secret]") -> Column:
     """``text`` with every span replaced by ``mask``; overlapping spans share one."""
-    start = F.struct(F.array().cast("array<string>").alias("parts"), F.lit(0).alias("at"))
-
-    def step(s: Column, span: Column) -> Column:
-        gap = F.substr(text, s["at"] + 1, span["start"] - s["at"])
-        parts = F.when(span["start"] >= s["at"], F.concat(s["parts"], F.array(gap, F.lit(mask)))).otherwise(s["parts"])
-        return F.struct(parts.alias("parts"), F.greatest(s["at"], span["end"]).alias("at"))
-
-    rest = lambda s: F.concat(F.array_join(s["parts"], ""), F.substr(text, s["at"] + 1))
-    return F.when(F.size(spans) > 0, F.aggregate(spans, start, step, rest)).otherwise(text)
+    return masked(text, spans, mask)
 
 
 def listed(spans: Column) -> Column:
