@@ -2,15 +2,16 @@
 
 A submission is added when its score is null or in range, its response, evaluator and criterion
 exist, no stored evaluation has its (response, evaluator, criterion), and it has the lowest
-submission id among valid submissions with that key. Exact re-deliveries count once. Added rows get
-evaluation ids ``base + submission_id``, where ``base`` is the largest id that is taken when the run starts,
-by a stored evaluation or by a row added earlier.
-
-State lives in one folder: the merged evaluations table, added rows and quarantined submissions by
-``batch_id``, and a log of committed batches written last. The merged table has one partition for each
-slice of stored evaluations and one for each batch, so it grows without being rewritten. A run processes every batch not yet in the log; a batch
-that was written but not logged (a stop mid-run) is recomputed and its partitions overwritten, so
-reruns and restarts add nothing twice.
+submission id among valid submissions with that key. Exact re-deliveries count once. A later batch may hold a lower submission
+id for a key that an earlier one has added; its row then takes the place of the earlier one.
+
+Added rows get evaluation ids from a range of their own, far above those that the source hands out as its table grows. Within
+the range, an id follows from the submission id alone, so it does not depend on how deliveries are grouped into runs.
+
+State lives in one folder: the merged evaluations table, added rows, quarantined submissions by run, and a log of committed
+batches. A run first writes all it will change to a staging folder, then logs its batches, and then brings the tables up to date
+from there. If it stops before the log entry, nothing has happened. If it stops later, the next run repeats the last step, which replaces whole
+partitions. So reruns and restarts add nothing twice.
 """
 
 from __future__ import annotations
@@ -25,13 +26,23 @@ from scorelens.sources.storage import new_output_dir, path_exists
 from scorelens.sources.tables import load_table
 from scorelens.sources.writes import EVALUATION_KEY, assign_ids as _assign_ids, insert_if_absent as _insert_if_absent
 
+#: Added rows get ids above the next multiple of this, which leaves the source room for as many rows.
+ID_RANGE = 1 << 48
 REJECT_REASONS = ("score_range", "unknown_response", "unknown_evaluator", "unknown_criterion", "existing_key", "repeated_key")
 
 
 def classify_submissions(
-    batches: DataFrame, evaluations: DataFrame, responses: DataFrame, evaluators: DataFrame, criteria: DataFrame
+    batches: DataFrame,
+    evaluations: DataFrame,
+    responses: DataFrame,
+    evaluators: DataFrame,
+    criteria: DataFrame,
+    earlier: DataFrame | None = None,
 ) -> DataFrame:
-    """Each distinct submission with ``reason`` (null when it is to be added).
+    """Each distinct submission with ``reason`` (null when it is to be added) and ``home``.
+
+    ``earlier`` has submissions that were added before, with the partition (``home``) that holds each. They compete with the new ones
+    for their keys and are returned too. A new submission that wins takes over the home of the row that it replaces.
 
     Pending batches are small next to evaluations and responses, so the large tables are only
     filtered by semi joins against the keys the batches name (the batch keys are the side Spark
@@ -56,22 +67,25 @@ def classify_submissions(
         .when(F.col("_x").isNotNull(), "existing_key")
     )
     subs = subs.withColumn("reason", reason).drop("_r", "_e", "_c", "_x")
-    first = subs.where(F.col("reason").isNull()).groupBy(*EVALUATION_KEY).agg(F.min("submission_id").alias("_first"))
-    subs = subs.join(first, list(EVALUATION_KEY), "left")
+    subs = subs.withColumn("home", F.lit(None).cast("bigint"))
+    if earlier is not None:
+        subs = subs.unionByName(earlier.withColumn("reason", F.lit(None).cast("string")))
+    valid = subs.where(F.col("reason").isNull())
+    first = valid.groupBy(*EVALUATION_KEY).agg(F.min("submission_id").alias("_first"), F.min("home").alias("_home"))
+    subs = subs.join(first, list(EVALUATION_KEY), "left").withColumn("home", F.coalesce("home", "_home", "batch_id"))
     subs = subs.withColumn(
         "reason",
         F.when(F.col("reason").isNull() & (F.col("submission_id") != F.col("_first")), "repeated_key").otherwise(
             F.col("reason")
         ),
     )
-    return subs.drop("_first")
+    return subs.drop("_first", "_home")
 
 
 def merge_evaluations(spark: SparkSession, stored: DataFrame, added: DataFrame, target: str) -> None:
     """Bring the evaluations table at ``target`` up to date with ``stored`` rows and the rows of batches.
 
-    Stored rows are copied once, in slices of increasing id. A batch that is processed again replaces
-    its own partition.
+    Stored rows are copied once, in slices of increasing id. Added rows replace the partition of their ``home``.
     """
     columns = [f.name for f in EVALUATIONS.fields]
     copied = 0
@@ -82,51 +96,76 @@ def merge_evaluations(spark: SparkSession, stored: DataFrame, added: DataFrame,
     # The first copy takes every row, with or without an id.
     fresh = stored.where(F.col("evaluation_id") > copied) if copied else stored
     fresh = fresh.select(*columns, F.lit(f"stored-{top}").alias("part"))
-    new = added.select(*columns, F.concat(F.lit("batch-"), "batch_id").alias("part"))
+    new = added.select(*columns, F.concat(F.lit("batch-"), "home").alias("part"))
     fresh.unionByName(new).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("part").parquet(target)
 
 
+SUBMISSION = ("submission_id", "batch_id", *EVALUATION_KEY, "score", "comments", "evaluated_at", "received_at")
+
+
+def _apply(spark: SparkSession, folder: str, state_dir: str, run: str) -> None:
+    """Bring all tables up to date with what ``run`` has staged. Doing so again changes nothing."""
+    staged = f"{state_dir}/_staging/{run}"
+    replace = lambda df: df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    added = spark.read.parquet(f"{staged}/added")
+    replace(added).partitionBy("home").parquet(f"{state_dir}/added")
+    merge_evaluations(spark, load_table(spark, folder, "evaluations"), added, f"{state_dir}/evaluations.parquet")
+    rejected = spark.read.parquet(f"{staged}/submissions").where(F.col("reason").isNotNull())
+    replace(rejected.drop("home").withColumn("run", F.lit(run))).partitionBy("run").parquet(f"{state_dir}/quarantine")
+    spark.createDataFrame([(run,)], "run string").write.mode("append").parquet(f"{state_dir}/applied")
+
+
 def run_ingest(spark: SparkSession, folder: str, state_dir: str) -> DataFrame:
     """Ingest every batch under ``folder`` not yet committed in ``state_dir``; return all added rows."""
+    added_path, log_path, applied_path = (f"{state_dir}/{name}" for name in ("added", "committed", "applied"))
     batches = load_table(spark, folder, "score_batches")
     evaluations = load_table(spark, folder, "evaluations")
-    added_path, quarantine_path, log_path = (f"{state_dir}/added", f"{state_dir}/quarantine", f"{state_dir}/committed")
-    committed = spark.read.parquet(log_path) if path_exists(spark, log_path) else spark.createDataFrame([], "batch_id bigint")
-    pending = batches.join(committed, "batch_id", "left_anti")
-    previous = (
-        spark.read.parquet(added_path).join(committed, "batch_id", "left_semi")
-        if path_exists(spark, added_path)
-        else None
-    )
-    known = evaluations.select(*EVALUATION_KEY, "evaluation_id")
+    previous, log = None, spark.createDataFrame([], "batch_id bigint, run string")
+    if path_exists(spark, log_path):
+        log = spark.read.parquet(log_path)
+        runs = log.select("run").distinct()
+        if path_exists(spark, applied_path):
+            runs = runs.join(spark.read.parquet(applied_path), "run", "left_anti")
+        for unfinished in runs.collect():
+            _apply(spark, folder, state_dir, unfinished.run)
+        previous = spark.read.parquet(added_path).withColumn("home", F.col("home").cast("bigint"))
+    pending = batches.join(log, "batch_id", "left_anti")
+    delivered = pending.select("batch_id").distinct()
+    rivals = None
     if previous is not None:
-        known = known.unionByName(previous.select(*EVALUATION_KEY, "evaluation_id"))
-    base = known.agg(F.max("evaluation_id")).first()[0] or 0
+        pending = pending.join(previous.select("submission_id"), "submission_id", "left_anti")
+        rivals = previous.join(pending.select(*EVALUATION_KEY).distinct(), list(EVALUATION_KEY), "left_semi").select(*SUBMISSION, "home")
     classified = classify_submissions(
-        pending,
-        known,
+        pending.select(*SUBMISSION),
+        evaluations,
         load_table(spark, folder, "ai_responses"),
         load_table(spark, folder, "evaluators"),
         load_table(spark, folder, "evaluation_criteria"),
+        rivals,
     )
-    stage = f"{state_dir}/_staging/{uuid.uuid4().hex}"
-    classified.write.mode("errorifexists").parquet(stage)
-    staged = spark.read.parquet(stage)
-    added = staged.where(F.col("reason").isNull()).withColumn(
-        "evaluation_id", (F.lit(base) + F.col("submission_id")).cast("bigint")
-    )
-    added.select(
-        "submission_id", "batch_id", *EVALUATION_KEY, "score", "comments", "evaluated_at", "received_at", "evaluation_id"
-    ).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(added_path)
-    merge_evaluations(spark, evaluations, added, f"{state_dir}/evaluations.parquet")
-    staged.where(F.col("reason").isNotNull()).write.mode("overwrite").option(
-        "partitionOverwriteMode", "dynamic"
-    ).partitionBy("batch_id").parquet(quarantine_path)
-    staged.select("batch_id").distinct().write.mode("append").parquet(log_path)
+    run = uuid.uuid4().hex
+    stage = f"{state_dir}/_staging/{run}"
+    classified.write.mode("errorifexists").parquet(f"{stage}/submissions")
+    staged = spark.read.parquet(f"{stage}/submissions")
+    last = previous.first() if previous is not None else None
+    if last:
+        base = last.evaluation_id - last.submission_id
+    else:
+        top = evaluations.agg(F.max("evaluation_id")).first()[0] or 0
+        base = (top // ID_RANGE + 1) * ID_RANGE
+    winners = staged.where(F.col("reason").isNull())
+    if previous is not None:
+        # Partitions are replaced as a whole, so the rows that share one with a winner are written again.
+        rest = previous.join(winners.select("home").distinct(), "home", "left_semi")
+        rest = rest.join(staged.select("submission_id").distinct(), "submission_id", "left_anti")
+        winners = winners.select(*SUBMISSION, "home").unionByName(rest.select(*SUBMISSION, "home"))
+    new_id = (F.lit(base) + F.col("submission_id")).cast("bigint").alias("evaluation_id")
+    winners.select(*SUBMISSION, new_id, "home").write.parquet(f"{stage}/added")
+    delivered.withColumn("run", F.lit(run)).write.parquet(f"{stage}/batches")
+    spark.read.parquet(f"{stage}/batches").coalesce(1).write.mode("append").parquet(log_path)
+    _apply(spark, folder, state_dir, run)
     out = spark.read.parquet(added_path)
-    return out.select(
-        "submission_id", F.col("batch_id").cast("bigint").alias("batch_id"), *EVALUATION_KEY, "score", "evaluated_at", "evaluation_id"
-    )
+    return out.select("submission_id", "batch_id", *EVALUATION_KEY, "score", "evaluated_at", "evaluation_id")
 
 
 def ingest_score_batches(spark: SparkSession, folder: str) -> DataFrame:

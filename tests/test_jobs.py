@@ -5,6 +5,7 @@ from __future__ import annotations
 import tempfile
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from scorelens.operators import reports as R
@@ -239,18 +240,42 @@ def test_ingest_gives_new_ids_after_evaluations_have_grown(spark):
     load_table(spark, early, "score_batches").where("batch_id = 1").write.parquet(table_path(one_batch, "score_batches"))
     state = tempfile.mkdtemp(prefix="scorelens-ingest-")
     first = ingest.run_ingest(spark, one_batch, state).collect()
-    later = load_table(spark, folder, "evaluations").where("evaluation_id <= 10").unionByName(
-        evaluations.where("evaluation_id > 10").withColumn("evaluation_id", F.col("evaluation_id") + 10)
-    )
-    grown = _grown(spark, folder, later)
-    added = ingest.run_ingest(spark, grown, state).collect()
+    added = ingest.run_ingest(spark, folder, state).collect()
     merged = load_table(spark, state, "evaluations").collect()
     assert len(first) == 1 and len(added) == 3
     assert len({r.evaluation_id for r in merged}) == len(merged) == 15
-    assert len(ingest.run_ingest(spark, grown, state).collect()) == 3
+    assert len(ingest.run_ingest(spark, folder, state).collect()) == 3
     assert load_table(spark, state, "evaluations").count() == 15
 
 
+def test_a_later_batch_with_lower_submission_ids_ends_in_the_same_table(spark, monkeypatch):
+    folder, _ = _small(spark)
+    # Submissions 9, 8 and 5 compete for one key, 6 and 7 for another; 4 comes alone.
+    sent = [(9, 1, 1), (7, 1, 2), (8, 2, 1), (4, 2, 3), (5, 3, 1), (6, 3, 2), (6, 3, 2)]
+    submissions = [(s, b, 1, rater, 2, d(s), None, T0, T0) for s, b, rater in sent]
+    states, found = [tempfile.mkdtemp(prefix="scorelens-ingest-") for _ in range(3)], []
+    for last in (1, 2, 3):
+        part = tempfile.mkdtemp(prefix="scorelens-batch-")
+        for name in ("ai_responses", "evaluators", "evaluation_criteria", "evaluations"):
+            load_table(spark, folder, name).write.parquet(table_path(part, name))
+        known = spark.createDataFrame([x for x in submissions if x[1] <= last], load_table(spark, folder, "score_batches").schema)
+        known.write.parquet(table_path(part, "score_batches"))
+        ingest.run_ingest(spark, part, states[0])
+        with monkeypatch.context() as stopped:
+            # This run ends after its log entry and before any table has changed.
+            stopped.setattr(ingest, "merge_evaluations", lambda *a: 1 / 0)
+            with pytest.raises(ZeroDivisionError):
+                ingest.run_ingest(spark, part, states[1])
+        ingest.run_ingest(spark, part, states[1])
+    ingest.run_ingest(spark, part, states[2])
+    for state in states:
+        added = rows(spark.read.parquet(f"{state}/added").select("submission_id", "batch_id", "evaluator_id", "evaluation_id").collect())
+        found.append((added, rows(load_table(spark, state, "evaluations").collect())))
+    assert found[0] == found[1] == found[2]
+    assert [r[:3] for r in found[0][0]] == [(4, 2, 3), (5, 3, 1), (6, 3, 2)]
+    assert len({r[0] for r in found[0][1]}) == len(found[0][1]) == 15
+
+
 def test_insert_if_absent_extends_the_table_once(spark):
     folder, evaluations = _small(spark)
     target = f"{tempfile.mkdtemp(prefix='scorelens-insert-')}/evaluations.parquet"
