@@ -17,6 +17,12 @@ def synth_evaluators(spark: SparkSession, folder: str, n: int = 10, seed: int =
     return G.synth_evaluators(spark, load_table(spark, folder, "evaluators"), n, seed)
 
 
+def synth_prompts(spark: SparkSession, folder: str, n: int = 2000, seed: int = DEFAULT_SEED) -> DataFrame:
+    """``n`` new prompts after the stored ones, with messy category spellings for the cleaning steps to repair."""
+    last = load_table(spark, folder, "prompts").agg({"prompt_id": "max"}).first()[0] or 0
+    return G.synth_prompts(spark, n, seed, last + 1).drop("created_at")
+
+
 def inject_duplicate_prompts(spark: SparkSession, folder: str, k: int = 40, max_id: int = 5000, seed: int = DEFAULT_SEED) -> DataFrame:
     """``k`` exact copies of stored prompts under new ids."""
     return G.inject_duplicate_prompts(load_table(spark, folder, "prompts"), k, max_id, seed).drop("created_at")

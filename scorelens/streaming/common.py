@@ -6,21 +6,25 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from scorelens.schema import EVALUATIONS
+from scorelens.schema import SCHEMAS
 from scorelens.sources.tables import conform, table_path
 
 
-def evaluation_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """The evaluations files at ``path`` (a folder of files, or one file) as a stream with the
-    declared schema."""
-    reader = spark.readStream.schema(EVALUATIONS)
+def table_stream(spark: SparkSession, path: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """The files at ``path`` (a folder of files, or one file) as a stream with the declared schema of table ``name``."""
+    reader = spark.readStream.schema(SCHEMAS[name])
     if _is_file(spark, path):
         # A file stream source lists a folder; a single stored file is matched by a one-element glob.
-        parent, name = path.rstrip("/").rsplit("/", 1)
-        path = f"{parent}/{{{name}}}"
+        parent, file = path.rstrip("/").rsplit("/", 1)
+        path = f"{parent}/{{{file}}}"
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return conform(reader.parquet(path), "evaluations")
+    return conform(reader.parquet(path), name)
+
+
+def evaluation_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """The evaluations at ``path`` as a stream."""
+    return table_stream(spark, path, "evaluations", max_files_per_trigger)
 
 
 def _is_file(spark: SparkSession, path: str) -> bool:

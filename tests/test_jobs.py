@@ -313,3 +313,20 @@ def test_leaderboard_is_current_after_each_batch(spark, monkeypatch):
     board = S.run_model_leaderboard(spark, inbox, folder, state, max_files=1).collect()
     assert seen and 0 < seen[0] < 12
     assert sum(r.num_evaluations for r in board) == 12
+
+
+def test_generated_prompts_are_uniform_and_follow_the_stored_ones(spark):
+    folder = data_dir("odd")
+    made = generate.synth_prompts(spark, folder, n=6000)
+    found = made.orderBy("prompt_id").collect()
+    last = load_table(spark, folder, "prompts").agg(F.max("prompt_id")).first()[0]
+    assert len({r.prompt_id for r in found}) == len({r.prompt_text for r in found}) == 6000 and found[0].prompt_id > last
+    assert all(r.prompt_text.endswith(f". (Prompt #{i})") for i, r in enumerate(found, 1))
+    for values, n in (
+        ([r.category for r in found], 15),
+        ([r.difficulty_level for r in found], 3),
+        ([r.prompt_text.rsplit(". (", 1)[0] for r in found], 72),
+    ):
+        share = 6000 / n
+        assert len(set(values)) == n and all(abs(values.count(v) - share) < 5 * share**0.5 for v in set(values))
+    assert rows(made.collect()) == rows(generate.synth_prompts(spark, folder, n=6000).repartition(3).collect())
