@@ -154,56 +154,52 @@ def _banded(batches: Iterator[pa.RecordBatch], bands: int, rows: int, words: int
         )
 
 
-def _shingled(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.RecordBatch]:
+def occurrences(elements: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """A hash for the first, second, ... occurrence of each element.
+
+    What two texts have in common of these is what they have in common of the weighted elements.
+    """
+    number = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
+    return mix(np.repeat(elements, counts) + number.astype(np.uint64) * ODD)
+
+
+def _shingled(batches: Iterator[pa.RecordBatch], words: int, counted: bool) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches):
-        sets = [shingles(t, words) for t in texts_of(batch)]
-        yield pa.RecordBatch.from_arrays(
-            [
-                batch.column("node"),
-                pa.array([e.astype(np.uint32).view(np.int32) for e, _ in sets], pa.list_(pa.int32())),
-                pa.array([c.astype(np.int32) for _, c in sets], pa.list_(pa.int32())),
-            ],
-            names=["node", "elements", "counts"],
-        )
+        sets = [occurrences(e, c if counted else np.ones_like(c)) for e, c in (shingles(t, words) for t in texts_of(batch))]
+        short = pa.array([e.astype(np.uint32).view(np.int32) for e in sets], pa.list_(pa.int32()))
+        yield pa.RecordBatch.from_arrays([batch.column("node"), short], names=["node", "elements"])
 
 
-def _similar(pairs: DataFrame, sets: DataFrame, threshold: float, counted: bool) -> DataFrame:
+def _similar(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
     """The ``pairs`` (``a``, ``b``) whose exact similarity is at least ``threshold``."""
-    side = lambda c: sets.select(F.col("node").alias(c), F.struct("elements", "counts").alias(f"{c}_set"))
+    side = lambda c: sets.select(F.col("node").alias(c), F.col("elements").alias(f"{c}_set"))
     both = pairs.join(side("b"), "b").join(side("a"), "a")
-    if counted:
-        weight = lambda c: F.map_from_arrays(f"{c}_set.elements", f"{c}_set.counts")
-        least = lambda k, x, y: F.least(F.coalesce(x, F.lit(0)), F.coalesce(y, F.lit(0)))
-        total = lambda c: F.aggregate(c, F.lit(0), lambda s, x: s + x)
-        shared = total(F.map_values(F.map_zip_with(weight("a"), weight("b"), least)))
-        sizes = total("a_set.counts") + total("b_set.counts")
-    else:
-        shared = F.size(F.array_intersect("a_set.elements", "b_set.elements"))
-        sizes = F.size("a_set.elements") + F.size("b_set.elements")
+    shared = F.size(F.array_intersect("a_set", "b_set"))
+    sizes = F.size("a_set") + F.size("b_set")
     # shared / (sizes - shared) >= threshold, with room for rounding
     return both.filter(shared * (1 + threshold) >= sizes * threshold - 1e-9).select("a", "b")
 
 
-def _rarest(nodes: DataFrame, sets: DataFrame, threshold: float, counted: bool) -> DataFrame:
-    """The rarest shingles of each of the ``nodes``: ``node``, ``element``, ``rest`` (its weight and that of all more
-    frequent ones), ``total`` and ``is_rarest``.
+def _rarest(nodes: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
+    """The rarest shingles of each of the ``nodes``: ``node``, ``element``, ``rest`` (how many are as
+    frequent or more), ``total`` and ``is_rarest``.
 
-    So many are taken that the others weigh less than ``threshold`` of the ``total``. Two texts that are similar enough
-    therefore have one of these in common. In the shorter text that one ``is_rarest``: the common part must weigh still more of
+    So many are taken that the others are less than ``threshold`` of the ``total``. Two texts that are similar enough
+    therefore have one of these in common. In the shorter text that one ``is_rarest``: the common part must be still more of
     it. Texts that only share a frequent passage have no such shingle in common.
     """
     own = sets.join(nodes, "node", "left_semi").select(
-        "node", F.explode(F.arrays_zip(F.col("elements").alias("element"), F.col("counts").alias("weight"))).alias("s")
-    ).select("node", "s.element", (F.col("s.weight") if counted else F.lit(1)).alias("weight"))
+        "node", F.explode("elements").alias("element")
+    )
     # Any order will do that is the same for all texts, so elements that few texts have need no exact count.
     frequent = stored(own.groupBy("element").agg(F.count("*").alias("n")).filter(F.col("n") >= FREQUENT), "frequent-shingles")
     ranked = own.join(frequent, "element", "left").withColumn("n", F.coalesce("n", F.lit(0)))
     text = Window.partitionBy("node")
-    from_here = F.sum("weight").over(text.orderBy(F.desc("n"), F.desc("element")))
-    weighed = ranked.select("node", "element", from_here.alias("rest"), F.sum("weight").over(text).alias("total"))
+    from_here = F.count("*").over(text.orderBy(F.desc("n"), F.desc("element")))
+    placed = ranked.select("node", "element", from_here.alias("rest"), F.count("*").over(text).alias("total"))
     share = F.col("rest") / F.col("total") + 1e-9
     is_rarest = (share >= 2 * threshold / (1 + threshold)).alias("is_rarest")
-    return weighed.filter(share >= threshold).select("node", "element", "rest", "total", is_rarest)
+    return placed.filter(share >= threshold).select("node", "element", "rest", "total", is_rarest)
 
 
 def near_duplicate_classes(
@@ -212,12 +208,12 @@ def near_duplicate_classes(
     words: int = SHINGLE_WORDS,
     bands: int = BANDS,
     band_rows: int = BAND_ROWS,
-    counted: bool = False,
+    counted: bool = True,
 ) -> DataFrame:
     """The class of each row of ``docs`` (``doc_id``, ``text``): ``doc_id``, ``text_key``, ``class_id`` and ``is_first``.
 
-    Texts are linked if the Jaccard similarity of their runs of ``words`` words is at least ``threshold``; letter
-    case and white space do not count. ``counted`` weighs each run by how often it occurs. Classes are the connected
+    Texts are linked if the weighted Jaccard similarity of their runs of ``words`` words is at least ``threshold``; letter
+    case and white space do not count. A run weighs as much as it occurs in the text, or always the same unless ``counted``. Classes are the connected
     groups of links, named by their smallest ``doc_id``. ``text_key`` is the MD5 of the text. ``is_first`` marks the
     smallest (``doc_id``, ``text_key``) of each class; repeated rows share the mark.
 
@@ -269,11 +265,11 @@ def near_duplicate_classes(
         (known.text_key == wanted.text_key) & known.doc_id.eqNullSafe(F.col("first_id")),
     ).select("node", "text")
     sets = stored(
-        sources.mapInArrow(lambda b: _shingled(b, words), "node bigint, elements array<int>, counts array<int>")
+        sources.mapInArrow(lambda b: _shingled(b, words, counted), "node bigint, elements array<int>")
         .dropDuplicates(["node"]),
         "shingles",
     )
-    links = stored(_similar(tried, sets, threshold, counted), "similar")
+    links = stored(_similar(tried, sets, threshold), "similar")
     roots = connected_components(links)
 
     placed = stored(
@@ -286,7 +282,7 @@ def near_duplicate_classes(
         "open-bands",
     )
     inside = stored(placed.join(open_bands, "band"), "open-members")
-    rare = stored(_rarest(inside.select("node").distinct(), sets, threshold, counted), "rare-shingles")
+    rare = stored(_rarest(inside.select("node").distinct(), sets, threshold), "rare-shingles")
     known_rare = stored(inside.join(rare, "node"), "open-members")
 
     def across(shorter: DataFrame, longer: DataFrame) -> DataFrame:
@@ -304,7 +300,7 @@ def near_duplicate_classes(
     others = known_rare.filter("root <> largest")
     found = across(others, known_rare).union(across(known_rare.filter("root = largest"), others))
     rest = stored(found.distinct().join(tried, ["a", "b"], "left_anti"), "pairs")
-    more = stored(_similar(rest, sets, threshold, counted), "similar")
+    more = stored(_similar(rest, sets, threshold), "similar")
     if not more.isEmpty():
         roots = connected_components(links.union(more))
 

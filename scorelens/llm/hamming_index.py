@@ -11,10 +11,13 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from functools import partial, reduce
+
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from scorelens.llm.steps import stored
 from scorelens.llm.vectors import best_rows, search_blocks, usable_vectors
 
 SUBSTRING_BITS = 8
@@ -31,12 +34,11 @@ class Coder:
     radius: int
 
     @staticmethod
-    def fit(sample: np.ndarray, k: int = 10, bits: int = 64, rounds: int = 30, coverage: float = 0.99) -> "Coder":
+    def fit(sample: np.ndarray, k: int = 10, bits: int = 256, rounds: int = 30, coverage: float = 0.99) -> "Coder":
         """Learn from ``sample``. The radius covers that share of the ``k`` nearest neighbours within the sample;
-        in a larger table, neighbours are nearer still."""
+        in a larger table, neighbours are nearer still. Codes longer than the vectors tell near from far more sharply."""
         mean = sample.mean(axis=0)
         centred = sample - mean
-        bits = max(SUBSTRING_BITS, min(bits, sample.shape[1]) // SUBSTRING_BITS * SUBSTRING_BITS)
         axes = np.linalg.svd(centred.T @ centred)[0]
         axes = np.resize(axes.T, (bits, sample.shape[1])).T  # repeats axes if there are fewer than bits
         projected = centred @ axes
@@ -82,8 +84,9 @@ def nearest_neighbours(queries: DataFrame, vectors: DataFrame, k: int = 10, cove
     """The ``k`` nearest ``vectors`` of each query by Euclidean distance: ``query_id``, ``rank``, ``vec_id``, ``score``.
 
     Both tables have ``vec_id`` and ``embedding``. Null, zero and non-finite vectors take no part. The codes are fitted to about
-    ``SAMPLE_VECTORS`` vectors, drawn by a hash of their ids; every vector is indexed. A query with fewer than ``k``
-    codes within the radius looks at all vectors of the shard, so none comes back short.
+    ``SAMPLE_VECTORS`` vectors, drawn by a hash of their ids; every vector is indexed. Queries that find fewer than ``k`` vectors
+    within the radius search the table again with a wider one, so none comes back short. Ties go to the smaller ``vec_id``. Vectors of another
+    length than most take no part. Vectors that repeat an id are all candidates, and a query with a repeated id counts once.
     """
     vectors, queries = usable_vectors(vectors, zero_allowed=False), usable_vectors(queries, zero_allowed=False)
     share = SAMPLE_VECTORS / max(vectors.count(), 1)
@@ -92,14 +95,12 @@ def nearest_neighbours(queries: DataFrame, vectors: DataFrame, k: int = 10, cove
     sample = sample or vectors.limit(1).collect()
     coder = Coder.fit(np.array([r.embedding for r in sample]), k, coverage=coverage) if sample else None
 
-    def search(query_ids, own, vector_ids, other):
+    def search(radius, query_ids, own, vector_ids, other):
         index = HammingIndex(coder.encode(other))
         places, ids, scores = [], [], []
         for i, code in enumerate(coder.encode(own)):
-            near = index.within(code, coder.radius)
+            near = index.within(code, radius)
             near = near[vector_ids[near] != query_ids[i]]
-            if len(near) < k:
-                near = np.flatnonzero(vector_ids != query_ids[i])
             distance = np.sqrt(((other[near] - own[i]) ** 2).sum(axis=1))
             best = best_rows(distance, vector_ids[near], k)
             places.append(np.full(len(best), i))
@@ -107,7 +108,18 @@ def nearest_neighbours(queries: DataFrame, vectors: DataFrame, k: int = 10, cove
             scores.append(distance[best])
         return np.concatenate(places), np.concatenate(ids), np.concatenate(scores)
 
-    return search_blocks(queries, vectors, k, search, "double", largest=False)
+    bits = coder.rotation.shape[1] if coder else 0
+    radius, complete = (coder.radius, []) if coder else (0, [])
+    while True:
+        found = stored(search_blocks(queries, vectors, k, partial(search, radius), "double", largest=False), "neighbours")
+        if radius >= bits:
+            return reduce(DataFrame.union, complete, found)
+        full = found.filter(F.col("rank") == k).select("query_id")
+        complete.append(found.join(full, "query_id", "left_semi"))
+        queries = stored(queries.join(full, queries.vec_id == full.query_id, "left_anti"), "short-queries")
+        if queries.isEmpty():
+            return reduce(DataFrame.union, complete)
+        radius = bits if radius > 0.7 * bits else (radius + bits) // 2
 
 
 def embedding_neighbours(spark: SparkSession, folder: str) -> DataFrame:

@@ -64,12 +64,12 @@ class LanguageModel:
 
     @staticmethod
     def fit(texts: list[bytes], languages: list[str], landmarks: int = 128, ridge: float = 1e-3) -> "LanguageModel":
-        """Fit on one window per text. Landmarks are spread evenly over the languages."""
+        """Fit on one window per text. Landmarks are spread evenly over the languages; each has one at least."""
         names = tuple(sorted(set(languages)))
         x = presence([t[:WINDOW_BYTES] for t in texts])
         own = [[i for i, lang in enumerate(languages) if lang == name] for name in names]
         turns = [group[k] for k in range(max(map(len, own), default=0)) for group in own if k < len(group)]
-        marks = x[turns[:landmarks]]
+        marks = x[turns[: max(landmarks, len(names))]]
         across, among = kernel(x, marks).astype(float), kernel(marks, marks).astype(float)
         target = np.where(np.array(languages)[:, None] == np.array(names)[None, :], 1.0, -1.0)
         left = across.T @ across + ridge * len(x) * among + 1e-6 * np.eye(len(marks))
@@ -98,20 +98,23 @@ def fold_of(doc_id: Column) -> Column:
 def train_language_model(docs: DataFrame, per_language: int = 500, landmarks: int = 128) -> LanguageModel:
     """Fit a model to ``docs`` (``doc_id``, ``text``, ``lang``), on about ``per_language`` documents of each language.
 
-    All languages are counted, and each document is drawn by a hash of its id. One window of each drawn text, at a hashed place, reaches the driver, so the sample's size does not depend on the data.
+    All languages are counted, and each document is drawn by a hash of its id and text. One window of each drawn text, at a hashed place,
+    reaches the driver. Rows that repeat both id and text count as one, both in the counts and in the sample. So its size does not depend on the
+    data, whether ids are missing, repeated or unique.
     Rows without text or language are left out. If none is left, the model knows no language.
     """
     rows = docs.select("doc_id", F.col("text").cast("string").alias("text"), F.col("lang").cast("string").alias("lang"))
     rows = rows.filter(r"lang is not null and text rlike '\\p{L}'")
-    counts = {r.lang: r["count"] for r in rows.groupBy("lang").count().collect()}
+    rows = rows.withColumn("key", F.xxhash64("doc_id", "text", F.lit("draw")))
+    counts = {r.lang: r.n for r in rows.groupBy("lang").agg(F.approx_count_distinct("key").alias("n")).collect()}
     if not counts:
         return LanguageModel((), np.zeros((0, COLUMNS), np.float32), np.zeros((0, 0), np.float32))
-    draw = F.pmod(F.xxhash64("doc_id", F.lit("draw")), F.lit(1 << 30)) / float(1 << 30)
-    share = F.create_map(*[F.lit(x) for lang, n in counts.items() for x in (lang, min(1.0, per_language / n))])
-    place = F.pmod(F.xxhash64("doc_id"), F.greatest(F.length("text") - WINDOW_BYTES, F.lit(0)) + 1)
+    draw = F.pmod("key", F.lit(1 << 30)) / float(1 << 30)
+    share = F.create_map(*[F.lit(x) for lang, n in counts.items() for x in (lang, min(1.0, per_language / max(n, 1)))])
+    place = F.pmod(F.xxhash64("key"), F.greatest(F.length("text") - WINDOW_BYTES, F.lit(0)) + 1)
     drawn = rows.filter(draw < share[F.col("lang")]).select(
-        "lang", F.substr("text", (place + 1).cast("int"), F.lit(WINDOW_BYTES)).cast("binary").alias("text")
-    )
+        "lang", "key", F.substr("text", (place + 1).cast("int"), F.lit(WINDOW_BYTES)).cast("binary").alias("text")
+    ).distinct()
     sample = sorted((r.lang, bytes(r.text)) for r in drawn.collect())
     return LanguageModel.fit([t for _, t in sample], [lang for lang, _ in sample], landmarks)
 

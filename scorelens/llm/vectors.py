@@ -16,8 +16,10 @@ from pyspark.sql import functions as F
 
 from scorelens.llm.steps import stored
 
-SHARD_VECTORS = 4096
-BLOCK_QUERIES = 4096
+#: Numbers that a shard or a block holds at most, half a gigabyte as doubles while they are worked on.
+SIDE_NUMBERS = 8_000_000
+#: Rows that are worth a task of their own.
+LEAST_ROWS = 4096
 
 
 def usable_vectors(vectors: DataFrame, zero_allowed: bool) -> DataFrame:
@@ -58,12 +60,16 @@ def search_blocks(
 
     ``search(query_ids, queries, vector_ids, vectors)`` gets arrays and returns the places of queries, the ids of vectors and the scores of a
     superset of the best ``k`` of these vectors. A query never finds its own id. Queries that repeat an id count once, with their
-    smallest vector. Vectors that repeat an id are all candidates.
+    smallest vector. Vectors that repeat an id are all candidates. Ties go to the smaller ``vec_id``.
     """
     vectors = stored(vectors, "vectors")
     queries = stored(queries.groupBy("vec_id").agg(F.min("embedding").alias("embedding")), "queries")
-    shards = -(-vectors.count() // SHARD_VECTORS)
-    blocks = -(-queries.count() // BLOCK_QUERIES)
+    length = len((vectors.first() or ("", [0]))[1])
+    cores = vectors.sparkSession.sparkContext.defaultParallelism
+    total, asked = vectors.count(), queries.count()
+    # Few large parts, since every row is sent once to each part of the other side, but enough to keep all cores busy.
+    shards = max(-(-total * length // SIDE_NUMBERS), min(2 * cores, -(-total // LEAST_ROWS)))
+    blocks = -(-asked * length // SIDE_NUMBERS)
     each = lambda n: F.explode(F.sequence(F.lit(0), F.lit(max(n, 1) - 1)))
     # Vectors that repeat are spread by what else there is to tell them apart: their place in the table.
     part = lambda n: F.pmod(F.xxhash64("vec_id", F.monotonically_increasing_id()), F.lit(max(n, 1))).cast("int")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -24,9 +25,9 @@ def smallest_of_component(links: list[tuple[int, int]], nodes) -> dict[int, int]
     return root
 
 
-def runs(text: str) -> set[tuple[str, ...]]:
+def runs(text: str) -> Counter[tuple[str, ...]]:
     words = text.lower().split()
-    return {tuple(words[i : i + 5]) for i in range(max(len(words) - 4, 1))}
+    return Counter(tuple(words[i : i + 5]) for i in range(max(len(words) - 4, 1)))
 
 
 def test_components(spark):
@@ -58,8 +59,12 @@ def test_classes_are_those_of_all_pairs(spark, counted):
                 words[draw.randrange(len(words))] = "changed"
             texts.append(" ".join(words))
     texts += [f"{passage} {sentences(200 + i, 12)}" for i in range(40)]  # a passage that unlike texts share
-    sets = [runs(t) for t in texts]
-    similar = lambda x, y: len(x & y) >= 0.8 * len(x | y)
+    # Pairs that only weights tell apart: a passage that one text repeats and the other does not.
+    for i in range(4):
+        once, twice = sentences(300 + i, 50), sentences(400 + i, 10)
+        texts += [f"{once} {twice}", f"{once} {' '.join([twice] * 12)}"]
+    sets = [runs(t) if counted else Counter(set(runs(t))) for t in texts]
+    similar = lambda x, y: (x & y).total() >= 0.8 * (x | y).total()
     links = [(i, j) for i in range(len(texts)) for j in range(i) if similar(sets[i], sets[j])]
     docs = documents(spark, [(i, t, None, None, None) for i, t in enumerate(texts)]).repartition(3)
     got = {r.doc_id: r.class_id for r in near_duplicate_classes(docs, counted=counted).collect()}

@@ -8,6 +8,7 @@ import pytest
 from scorelens.llm import vectors as blocks
 from scorelens.llm.hamming_index import nearest_neighbours
 from scorelens.llm.maxscore import largest_products
+from tests.conftest import data_dir
 
 SCHEMA = "vec_id bigint, embedding array<float>, block int"
 
@@ -30,8 +31,7 @@ def table(spark, points):
 
 @pytest.fixture(autouse=True)
 def small_blocks(monkeypatch):
-    monkeypatch.setattr(blocks, "SHARD_VECTORS", 600)
-    monkeypatch.setattr(blocks, "BLOCK_QUERIES", 40)
+    monkeypatch.setattr(blocks, "SIDE_NUMBERS", 32 * 40)
 
 
 def best(scores: np.ndarray, own: int, k: int) -> list[int]:
@@ -72,3 +72,25 @@ def test_few_or_no_vectors(spark, search):
     few = spark.createDataFrame([(0, [1.0, 2.0], 0), (1, [2.0, 1.0], 0), (2, None, 0)], SCHEMA)
     assert {(r.query_id, r["rank"], r.vec_id) for r in search(few, few).collect()} == {(0, 1, 1), (1, 1, 0)}
     assert search(few.limit(0), few.limit(0)).count() == 0
+
+
+def test_neighbours_in_a_large_sample(spark):
+    """Recall on the supplied embeddings, whose neighbours are hardly nearer than other vectors."""
+    table = spark.read.parquet(f"{data_dir('sf0.1')}/embeddings.parquet").select("vec_id", "embedding")
+    rows = [r for r in table.collect() if r.embedding and None not in r.embedding]
+    ids, x = np.array([r.vec_id for r in rows]), np.array([r.embedding for r in rows], dtype=float)
+    got = found(nearest_neighbours(table.filter("vec_id % 20 = 0"), table))
+    hits = 0
+    for q, near in got.items():
+        own = int(np.flatnonzero(ids == q)[0])
+        hits += len({r[1] for r in near} & {int(ids[i]) for i in best(((x - x[own]) ** 2).sum(axis=1), own, 10)})
+    assert hits >= 0.95 * 10 * len(got) > 0
+
+
+@pytest.mark.parametrize("search", [largest_products, nearest_neighbours])
+def test_repeated_ids(spark, search):
+    rows = [(i // 2, [1.0 + i, 2.0, 0.5 * (i % 3)], 0) for i in range(40)]
+    got = found(search(spark.createDataFrame(rows[4:6], SCHEMA), spark.createDataFrame(rows, SCHEMA)))
+    assert list(got) == [2] and all(r[1] != 2 for r in got[2])
+    # Both vectors of an id are candidates.
+    assert len(got[2]) > len({r[1] for r in got[2]})
