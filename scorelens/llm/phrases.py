@@ -212,9 +212,10 @@ def collocations(docs: DataFrame, min_count: int = 10, max_covered: int = 50, to
     kept = best.join(longer, ["lang", "phrase"], "left").filter(F.coalesce(100 * F.col("covered") < max_covered * F.col("a"), F.lit(True)))
 
     order = Window.partitionBy("lang").orderBy(F.desc("best.score"), F.desc("a"), "phrase")
-    ranked = kept.withColumn("rank", F.row_number().over(order).cast("bigint")).filter(F.col("rank") <= top)
+    # Compared as it is, the row number lets every task drop what cannot be among the first before rows meet.
+    ranked = kept.withColumn("place", F.row_number().over(order)).filter(F.col("place") <= top)
     total = single.groupBy("lang").agg(F.sum("n").alias("n"))
-    return ranked.join(total, "lang").select("lang", "rank", "phrase", "a", "best.l", "best.r", "n", "best.score")
+    return ranked.join(total, "lang").select("lang", F.col("place").cast("bigint").alias("rank"), "phrase", "a", "best.l", "best.r", "n", "best.score")
 
 
 def document_collocations(spark: SparkSession, folder: str) -> DataFrame:
