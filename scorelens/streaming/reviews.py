@@ -12,7 +12,6 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scorelens.schema import SCHEMAS
 from scorelens.sources.storage import new_output_dir, path_exists
 from scorelens.sources.tables import table_path
 from scorelens.streaming.common import run_to_end, table_stream
