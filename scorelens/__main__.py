@@ -11,12 +11,12 @@ import inspect
 
 from pyspark.sql import DataFrame
 
-from scorelens.plans import clean, dashboard, decisions, distributions, end_to_end, generate, ingest, load, raters, rating_rounds, refresh, reports, tables, validate
+from scorelens.plans import clean, dashboard, decisions, distributions, end_to_end, generate, ingest, load, raters, rating_rounds, refresh, reports, tables, trust, validate
 from scorelens.session import build_session
 from scorelens.streaming import jobs as streaming
 from scorelens.streaming import reviews, shifts
 
-MODULES = (reports, tables, dashboard, clean, validate, load, end_to_end, ingest, refresh, raters, rating_rounds, distributions, decisions, generate, streaming, reviews, shifts)
+MODULES = (reports, tables, trust, dashboard, clean, validate, load, end_to_end, ingest, refresh, raters, rating_rounds, distributions, decisions, generate, streaming, reviews, shifts)
 
 
 def jobs() -> dict:

@@ -6,6 +6,8 @@ Every operator returns a new DataFrame; stored tables are never changed in place
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -86,3 +88,42 @@ def dedup_evaluations(evaluations: DataFrame) -> DataFrame:
         F.min_by(F.struct(*others), F.col("evaluation_id")).alias("row")
     )
     return first.select(*EVALUATION_KEY, "row.*").select(*evaluations.columns)
+
+
+def cleaning_changes(prompts: DataFrame, responses: DataFrame, evaluations: DataFrame, dup_ids: DataFrame) -> DataFrame:
+    """Every row that cleaning removes and every value that it changes, with the values before and after.
+
+    The stored values travel through the cleaning steps beside the cleaned ones, so no table is joined with its cleaned
+    copy. Copies of a removed row are one row of the result, and ``num_rows`` counts them. Ids of prompts and responses must be unique.
+    """
+    gone = {
+        "prompts": prompts.join(dup_ids, "prompt_id", "left_semi").select("prompt_id"),
+        "ai_responses": duplicate_responses(responses, dup_ids),
+        "evaluations": evaluations.join(duplicate_responses(responses, dup_ids), "response_id", "left_semi").select("evaluation_id"),
+    }
+    none = F.lit(None).cast("string")
+    log = []
+    for table, ids in gone.items():
+        counts = ids.groupBy(F.col(ids.columns[0]).cast("bigint").alias("row_id")).agg(F.count("*").alias("num_rows"))
+        log.append(counts.select(
+            F.lit(table).alias("table_name"), "row_id", F.lit("removed").alias("change"), none.alias("column_name"),
+            none.alias("old_value"), none.alias("new_value"), "num_rows",
+        ))
+
+    def changed(table: str, cleaned: DataFrame, *columns: str) -> DataFrame:
+        values = F.array(*[
+            F.struct(F.lit(c).alias("column_name"), F.col(f"stored.{c}").cast("string").alias("old_value"), F.col(c).cast("string").alias("new_value"))
+            for c in columns
+        ])
+        differing = F.filter(values, lambda v: ~v.old_value.eqNullSafe(v.new_value))
+        return cleaned.select(
+            F.lit(table).alias("table_name"), F.col(cleaned.columns[0]).cast("bigint").alias("row_id"), F.lit("changed").alias("change"),
+            F.inline(differing), F.lit(1).cast("bigint").alias("num_rows"),
+        )
+
+    stored = prompts.select("prompt_id", "category", F.struct("category").alias("stored"))
+    log.append(changed("prompts", normalize_categories(dedup_prompts(stored, dup_ids)), "category"))
+    stored = responses.select("response_id", "prompt_id", "response_text", "word_count", F.struct("response_text", "word_count").alias("stored"))
+    cleaned = impute_word_counts(trim_responses(cascade_responses(stored, dup_ids)))
+    log.append(changed("ai_responses", cleaned, "response_text", "word_count"))
+    return reduce(DataFrame.unionByName, log)

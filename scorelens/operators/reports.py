@@ -470,3 +470,33 @@ def criterion_correlation(db: EvalTables) -> DataFrame:
     return pairs.groupBy("criterion_a", "criterion_b").agg(
         F.count(F.lit(1)).alias("num_responses"), F.corr("xa", "xb").alias("correlation")
     )
+
+
+def difficulty_gap_over_time(db: EvalTables) -> DataFrame:
+    """Mean scores on easy, medium and hard prompts per model name and month of generation, how far hard
+    prompts lie above easy ones, and how that gap changed since the model's last month that has one.
+
+    Prompts of any other difficulty do not count.
+    """
+    levels = ("easy", "medium", "hard")
+    rows = with_prompt(response_sums(db), db, "difficulty_level").where(
+        F.col("difficulty_level").isin(*levels) & (F.col("n_scores") > 0)
+    )
+    month = F.trunc(F.to_date("generated_at"), "month").alias("month")
+
+    def mean_of(level: str) -> Column:
+        chosen = F.col("difficulty_level") == level
+        return exact_mean(F.sum(F.when(chosen, F.col("s10"))), F.sum(F.when(chosen, F.col("n_scores")))).alias(level)
+
+    months = rows.groupBy("model_name", month).agg(F.sum("n_scores").alias("num_scores"), *map(mean_of, levels))
+    months = months.withColumn("gap", F.col("hard") - F.col("easy"))
+    earlier = Window.partitionBy("model_name").orderBy("month").rowsBetween(Window.unboundedPreceding, -1)
+    change = F.col("gap") - F.last("gap", ignorenulls=True).over(earlier)
+    return months.select(
+        "model_name",
+        "month",
+        "num_scores",
+        *[F.col(level).cast("double").alias(f"{level}_score") for level in levels],
+        F.col("gap").cast("double").alias("hard_gap"),
+        change.cast("double").alias("gap_change"),
+    )

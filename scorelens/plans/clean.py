@@ -60,3 +60,16 @@ def clean_evaluation_data(spark: SparkSession, folder: str) -> DataFrame:
     """Clean the stored tables into a new folder and report rows before and after per table."""
     _, counts = run_clean(spark, folder)
     return counts
+
+
+def cleaning_change_log(spark: SparkSession, folder: str) -> DataFrame:
+    """Clean the stored tables into a new folder and write beside them what was removed or changed.
+
+    The log lets people review the loss before reports rely on the cleaned tables.
+    """
+    out = new_output_dir(spark, "cleaning_change_log")
+    run_clean(spark, folder, out)
+    db = load_tables(spark, folder)
+    dup_ids = spark.read.parquet(f"{out}/_work/duplicate_prompt_ids.parquet")
+    C.cleaning_changes(db.prompts, db.ai_responses, db.evaluations, dup_ids).write.parquet(f"{out}/change_log.parquet")
+    return spark.read.parquet(f"{out}/change_log.parquet")

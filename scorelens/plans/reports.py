@@ -131,3 +131,8 @@ def review_delay_profile(spark: SparkSession, folder: str) -> DataFrame:
 def criterion_correlation(spark: SparkSession, folder: str) -> DataFrame:
     """Correlation of response scores between pairs of criteria."""
     return R.criterion_correlation(load_tables(spark, folder))
+
+
+def difficulty_gap_over_time(spark: SparkSession, folder: str) -> DataFrame:
+    """How far hard prompts score above easy ones, per model name and month."""
+    return R.difficulty_gap_over_time(load_tables(spark, folder))
