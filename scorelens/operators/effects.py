@@ -5,23 +5,18 @@ move scores, and by how much.
 squares over the non-null scores. Rows are first reduced to one cell per distinct combination of
 levels (count, score total); the normal equations are then sums over cells of
 products of their (at most five) levels, so their size is the number of levels squared no matter
-how many scores there are. They are solved with a tiny ridge term (densely in one task for up to a
-few thousand levels, otherwise by distributed conjugate gradients), and each factor's effects are
+how many scores there are. They are solved by distributed conjugate gradients, and each factor's effects are
 centred to a count-weighted mean of zero, the mean moving into the intercept.
 Categories are compared after trimming spaces and lower-casing; a missing level is its own level.
 """
 
 from __future__ import annotations
 
-import uuid
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scorelens.operators.solvers import conjugate_gradient
-from scorelens.sources.storage import shared_dir
+from scorelens.sources.storage import new_output_dir, write_all
 
 FACTORS = ("model", "category", "difficulty", "criterion", "evaluator")
 
@@ -46,112 +41,40 @@ def score_rows(evaluations: DataFrame, responses: DataFrame, prompts: DataFrame)
     )
 
 
-def _normal_equations(rows: DataFrame) -> DataFrame:
-    cells = rows.groupBy(*FACTORS).agg(F.count(F.lit(1)).alias("n"), F.sum("y").alias("sy"))
-    levels = F.array(*[F.struct(F.lit(f).alias("factor"), F.col(f).alias("level")) for f in FACTORS])
-    cells = cells.withColumn("levels", levels)
-    one = cells.select(F.explode("levels").alias("a"), "n", "sy")
-    first = one.groupBy(F.col("a.factor").alias("fa"), F.col("a.level").alias("la")).agg(
-        F.sum("n").alias("n"), F.sum("sy").alias("sy")
-    )
-    two = cells.select(F.explode("levels").alias("a"), "levels", "n").select("a", F.explode("levels").alias("b"), "n")
-    cross = two.groupBy(
-        F.col("a.factor").alias("fa"), F.col("a.level").alias("la"), F.col("b.factor").alias("fb"), F.col("b.level").alias("lb")
-    ).agg(F.sum("n").alias("n"))
-    totals = cells.agg(F.sum("n").alias("n"), F.sum("sy").alias("sy"))
-    return (
-        first.select(F.lit("first").alias("kind"), "fa", "la", F.lit(None).cast("string").alias("fb"),
-                     F.lit(None).cast("string").alias("lb"), F.col("n").cast("double").alias("n"), "sy")
-        .unionByName(cross.select(F.lit("cross").alias("kind"), "fa", "la", "fb", "lb", F.col("n").cast("double").alias("n"),
-                                  F.lit(None).cast("double").alias("sy")))
-        .unionByName(totals.select(F.lit("total").alias("kind"), F.lit(None).cast("string").alias("fa"),
-                                   F.lit(None).cast("string").alias("la"), F.lit(None).cast("string").alias("fb"),
-                                   F.lit(None).cast("string").alias("lb"), F.col("n").cast("double").alias("n"), "sy"))
-    )
-
-
-def solve_effects(pdf: pd.DataFrame, ridge: float = 1e-6) -> pd.DataFrame:
-    """Solve the normal equations gathered by ``_normal_equations``."""
-    first = pdf[pdf["kind"] == "first"]
-    keys = list(zip(first["fa"], first["la"]))
-    pos = {k: i + 1 for i, k in enumerate(keys)}
-    m = len(keys) + 1
-    xtx = np.zeros((m, m))
-    xty = np.zeros(m)
-    total = pdf[pdf["kind"] == "total"].iloc[0]
-    xtx[0, 0] = total["n"]
-    xty[0] = total["sy"]
-    for fa, la, n, sy in first[["fa", "la", "n", "sy"]].itertuples(index=False):
-        i = pos[(fa, la)]
-        xtx[0, i] = xtx[i, 0] = n
-        xty[i] = sy
-    cross = pdf[pdf["kind"] == "cross"]
-    for fa, la, fb, lb, n in cross[["fa", "la", "fb", "lb", "n"]].itertuples(index=False):
-        xtx[pos[(fa, la)], pos[(fb, lb)]] += n
-    beta = np.linalg.solve(xtx + ridge * np.eye(m), xty)
-    counts = np.array([xtx[0, pos[k]] for k in keys])
-    effects = beta[1:].copy()
-    intercept = beta[0]
-    factors = np.array([k[0] for k in keys])
-    for f in FACTORS:
-        sel = factors == f
-        if sel.any():
-            mean = np.average(effects[sel], weights=counts[sel])
-            effects[sel] -= mean
-            intercept += mean
-    out = pd.DataFrame({
-        "factor": ["intercept"] + [k[0] for k in keys],
-        "level": [""] + [k[1] for k in keys],
-        "effect": np.concatenate([[intercept], effects]),
-        "num_scores": np.concatenate([[total["n"]], counts]).astype("int64"),
-    })
-    return out
-
-
-def fit_score_effects(rows: DataFrame, max_dense: int = 4000, ridge: float = 1e-6) -> DataFrame:
+def fit_score_effects(rows: DataFrame) -> DataFrame:
     """Effects per factor level (and the intercept) fitted on ``score_rows`` output.
 
-    Up to ``max_dense`` levels the normal equations are solved densely in one task; beyond that by
-    distributed conjugate gradients over the stored equation entries.
+    Levels that the scores cannot tell apart share their effect.
     """
     spark = rows.sparkSession
-    path = f"{shared_dir(spark)}/effects-{uuid.uuid4().hex}/system.parquet"
-    _normal_equations(rows).write.parquet(path)
-    system = spark.read.parquet(path)
-    if system.where(F.col("kind") == "first").count() > max_dense:
-        return _fit_distributed(system, ridge)
-    return system.groupBy(F.lit(1).alias("g")).applyInPandas(
-        lambda pdf: solve_effects(pdf, ridge), "factor string, level string, effect double, num_scores bigint"
-    )
-
-
-def _fit_distributed(system: DataFrame, ridge: float) -> DataFrame:
-    """Conjugate-gradient solution of the normal equations, then per-factor centring."""
-    key = F.concat_ws("\u0001", F.col("fa"), F.col("la"))
-    first = system.where(F.col("kind") == "first").select(key.alias("i"), "fa", "la", "n", "sy")
-    total = system.where(F.col("kind") == "total").select(F.lit("").alias("i"), "n", "sy")
-    cross = system.where(F.col("kind") == "cross").select(
-        key.alias("i"), F.concat_ws("\u0001", F.col("fb"), F.col("lb")).alias("j"), F.col("n").alias("a")
-    )
-    entries = (
-        cross.unionByName(first.select("i", F.lit("").alias("j"), F.col("n").alias("a")))
-        .unionByName(first.select(F.lit("").alias("i"), F.col("i").alias("j"), F.col("n").alias("a")))
-        .unionByName(total.select("i", F.lit("").alias("j"), F.col("n").alias("a")))
-        .unionByName(first.select("i", F.col("i").alias("j"), F.lit(ridge).alias("a")))
-        .unionByName(total.select("i", F.lit("").alias("j"), F.lit(ridge).alias("a")))
-    )
-    rhs = first.select("i", F.col("sy").alias("b")).unionByName(total.select("i", F.col("sy").alias("b")))
-    beta = conjugate_gradient(entries, rhs)
-    levels = first.join(beta, "i").select(F.col("fa").alias("factor"), F.col("la").alias("level"), F.col("x").alias("effect"), "n")
-    means = levels.groupBy("factor").agg((F.sum(F.col("effect") * F.col("n")) / F.sum("n")).alias("m"))
-    intercept = beta.where(F.col("i") == "").select("x").scalar() + means.agg(F.sum("m")).scalar()
-    centred = levels.join(means, "factor").select(
-        "factor", "level", (F.col("effect") - F.col("m")).alias("effect"), F.col("n").cast("bigint").alias("num_scores")
-    )
-    head = total.select(
-        F.lit("intercept").alias("factor"), F.lit("").alias("level"), intercept.alias("effect"), F.col("n").cast("bigint").alias("num_scores")
+    out = new_output_dir(spark, "score_effects")
+    cells = rows.groupBy(*FACTORS).agg(F.count(F.lit(1)).alias("n"), F.sum("y").alias("sy"))
+    levels = [F.struct(F.lit(f).alias("factor"), F.col(f).alias("level")) for f in FACTORS]
+    intercept = F.struct(F.lit("intercept").alias("factor"), F.lit("").alias("level"))
+    cells = cells.select(F.array(intercept, *levels).alias("levels"), "n", "sy")
+    one = cells.select(F.explode("levels").alias("i"), "n", "sy")
+    two = cells.select(F.explode("levels").alias("i"), "levels", "n").select("i", F.explode("levels").alias("j"), "n")
+    write_all([
+        (one.groupBy("i").agg(F.sum("n").alias("n"), F.sum("sy").alias("sy")), f"{out}/levels"),
+        (two.groupBy("i", "j").agg(F.sum("n").alias("n")), f"{out}/pairs"),
+    ])
+    counts = spark.read.parquet(f"{out}/levels")
+    entries = spark.read.parquet(f"{out}/pairs").select("i", "j", F.col("n").cast("double").alias("a"))
+    solved = conjugate_gradient(entries, counts.select("i", F.col("sy").alias("b"), F.col("n").alias("d")))
+    return _centred(counts.join(solved, "i").select("i.factor", "i.level", F.col("x").alias("effect"), "n"))
+
+
+def _centred(effects: DataFrame) -> DataFrame:
+    """``effects`` with a count-weighted mean of zero per factor, the means moved into the intercept."""
+    is_level = F.col("factor") != "intercept"
+    means = effects.where(is_level).groupBy("factor").agg((F.sum(F.col("effect") * F.col("n")) / F.sum("n")).alias("mean"))
+    shift = means.agg(F.sum("mean")).scalar()
+    return effects.join(means, "factor", "left").select(
+        "factor",
+        "level",
+        F.when(is_level, F.col("effect") - F.col("mean")).otherwise(F.col("effect") + shift).alias("effect"),
+        F.col("n").cast("bigint").alias("num_scores"),
     )
-    return head.unionByName(centred)
 
 
 def predict(rows: DataFrame, effects: DataFrame) -> DataFrame:

@@ -7,11 +7,13 @@ import math
 
 import numpy as np
 import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
 from scorelens.operators import comparisons as K
 from scorelens.operators import effects as E
 from scorelens.operators import raters as Q
+from scorelens.operators.solvers import linked_groups
 from scorelens.plans import distributions, raters, reports
 from scorelens.sources.tables import load_table, load_tables
 from tests.builders import prompt, score, write_tables
@@ -78,10 +80,20 @@ def test_bias_calibration_matches_least_squares(spark):
     assert set(got) == set(want)
     for e in want:
         assert abs(got[e] - want[e]) < 1e-6
-    # The distributed solver gives the same answer.
-    cg = {r.evaluator_id: r.bias for r in Q.evaluator_bias_calibration(load_table(spark, folder, "evaluations"), max_dense=0).collect()}
-    for e in want:
-        assert abs(cg[e] - want[e]) < 1e-6
+
+
+def test_linked_groups_follow_long_chains(spark):
+    chain = [(k, k + 1) for k in range(1, 40)] + [(50, 60), (60, 55), (70, 70)]
+    links = chain + [(b, a) for a, b in chain] + [(k, k) for pair in chain for k in pair]
+    got = dict(map(tuple, linked_groups(spark.createDataFrame(links, "i int, j int")).collect()))
+    assert got == {**{k: 1 for k in range(1, 41)}, 50: 50, 55: 50, 60: 50, 70: 70}
+
+
+def test_evaluators_who_agree_have_no_bias(spark):
+    evals = [score(k, k // 3, 1 + k % 3, 1, 7.3) for k in range(30)]
+    got = raters.evaluator_bias_calibration(spark, write_tables(spark, evaluations=evals)).collect()
+    assert sorted(tuple(r) for r in got) == [(1, 10, 0.0), (2, 10, 0.0), (3, 10, 0.0)]
+    assert raters.evaluator_bias_calibration(spark, write_tables(spark)).isEmpty()
 
 
 def _brute_bradley_terry(wins: np.ndarray) -> np.ndarray:
@@ -276,7 +288,7 @@ def test_review_delay_profile_against_pandas(spark):
 
 
 
-def test_score_effects_distributed_solver_matches_dense(spark):
+def test_score_effects_match_least_squares(spark):
     rng = np.random.default_rng(5)
     data = []
     for k in range(400):
@@ -286,8 +298,16 @@ def test_score_effects_distributed_solver_matches_dense(spark):
     rows = spark.createDataFrame(
         data, "response_id long, y double, model string, category string, difficulty string, criterion string, evaluator string"
     )
-    dense = {(r.factor, r.level): r.effect for r in E.fit_score_effects(rows).collect()}
-    spread_out = {(r.factor, r.level): r.effect for r in E.fit_score_effects(rows, max_dense=0).collect()}
-    assert set(dense) == set(spread_out)
-    for k, v in dense.items():
-        assert abs(spread_out[k] - v) < 1e-4, k
+    got = {(r.factor, r.level): (r.effect, r.num_scores) for r in E.fit_score_effects(rows).collect()}
+    levels = sorted({(f, row[2 + k]) for row in data for k, f in enumerate(E.FACTORS)})
+    x = np.array([[1.0] + [float(row[2 + E.FACTORS.index(f)] == level) for f, level in levels] for row in data])
+    beta = np.linalg.lstsq(x, np.array([row[1] for row in data]), rcond=None)[0]
+    want, counts = dict(zip(levels, beta[1:])), dict(zip(levels, x[:, 1:].sum(axis=0)))
+    intercept = beta[0]
+    for f in E.FACTORS:
+        mine = [k for k in levels if k[0] == f]
+        mean = sum(want[k] * counts[k] for k in mine) / len(data)
+        intercept += mean
+        want.update({k: want[k] - mean for k in mine})
+    assert got.pop(("intercept", "")) == (pytest.approx(intercept, abs=1e-6), len(data))
+    assert got == {k: (pytest.approx(want[k], abs=1e-6), counts[k]) for k in levels}
