@@ -18,8 +18,9 @@ from scorelens.operators.comparisons import prompt_scores
 from scorelens.sources.storage import new_output_dir
 from scorelens.sources.tables import EvalTables
 
-#: Groups into which prompts are hashed for redraws.
+#: Least number of groups into which prompts are hashed for redraws, and rows of prompt scores per group beyond it.
 REDRAW_BUCKETS = 256
+REDRAW_ROWS = 1_000_000
 #: Drawn counts held in memory at a time.
 REDRAW_CELLS = 4_000_000
 #: Standard errors by which two means must differ to count as uneven.
@@ -125,16 +126,17 @@ def _redraw(pdf: pd.DataFrame, draws: np.ndarray, seed: int) -> pd.DataFrame:
 def leaderboard_rank_certainty(db: EvalTables, resamples: int = 1000, seed: int = 0) -> DataFrame:
     """How often each model ranks first, and its mean rank, when the prompts are drawn again with replacement.
 
-    Each of ``resamples`` redraws takes as many prompts as there are. Prompts are hashed into buckets: first
+    Each of ``resamples`` redraws takes as many prompts as there are. Prompts are hashed into buckets, whose number grows with the data: first
     the number of draws per bucket is drawn, then the prompts within each bucket, which together
     equals drawing from all prompts at once. The result depends only on the data and ``seed``.
     """
     spark = db.evaluations.sparkSession
     path = f"{new_output_dir(spark, 'leaderboard_rank_certainty')}/prompt_scores.parquet"
-    bucket = F.pmod(F.xxhash64("prompt_id"), F.lit(REDRAW_BUCKETS)).cast("int")
-    prompt_scores(db).withColumn("bucket", bucket).write.parquet(path)
+    prompt_scores(db).write.parquet(path)
     scores = spark.read.parquet(path)
-    sizes = np.zeros(REDRAW_BUCKETS)
+    buckets = max(REDRAW_BUCKETS, scores.count() // REDRAW_ROWS)
+    scores = scores.withColumn("bucket", F.pmod(F.xxhash64("prompt_id"), F.lit(buckets)).cast("int"))
+    sizes = np.zeros(buckets)
     for r in scores.select("bucket", "prompt_id").distinct().groupBy("bucket").count().collect():
         sizes[r["bucket"]] = r["count"]
     total = int(sizes.sum())
