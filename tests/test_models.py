@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import itertools
 import math
+import tempfile
 
 import numpy as np
 import pandas as pd
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 
 from scorelens.operators import comparisons as K
 from scorelens.operators import effects as E
+from scorelens.operators import near_duplicates
 from scorelens.operators import raters as Q
 from scorelens.operators.solvers import linked_groups
 from scorelens.plans import distributions, raters, reports
@@ -220,6 +222,15 @@ def test_near_duplicates_on_made_up_texts(spark):
     assert got == {(1, 2), (5, 6)}
 
 
+def test_texts_of_one_template_are_not_all_paired(spark):
+    template = "write a function that sorts a list of names the input has about {} rows in all"
+    texts = [template.format(10_000 + i) for i in range(600)] + [template.format(10_000) + " now"]
+    rows = spark.createDataFrame(list(enumerate(texts)), "set_key bigint, prompt_text string")
+    sets = rows.select("set_key", F.transform(near_duplicates.shingles(), lambda s: F.xxhash64(s)).alias("shingles"))
+    pairs = near_duplicates.candidate_pairs(sets, tempfile.mkdtemp(prefix="scorelens-pairs-"), 0.8, 15, 5)
+    assert [{r.set_a, r.set_b} for r in pairs.collect()] == [{0, 600}]
+
+
 def test_score_effects_beat_the_global_mean_on_held_out_rows(spark):
     db = load_tables(spark, data_dir("sf0.01"))
     rows = E.score_rows(db.evaluations, db.ai_responses, db.prompts)
