@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 
 import numpy as np
@@ -165,6 +166,22 @@ def test_synthetic_scores_keep_the_rate_and_mean(spark):
     assert not s.duplicated(["response_id", "evaluator_id", "criteria_id"]).any()
 
 
+def test_synthetic_scores_skip_stored_ones_without_shuffling_combinations(spark):
+    ids = lambda name, *values: spark.createDataFrame([(v,) for v in values], f"{name} int")
+    stored = spark.createDataFrame([(1, 1, 1), (1, 1, 1), (2, 2, 1), (2, None, 2), (9, 1, 1)], "response_id bigint, evaluator_id int, criteria_id int")
+    stored = stored.withColumn("evaluation_id", F.lit(7))
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        made = G.synth_evaluations(ids("response_id", 1, 2, 3), ids("evaluator_id", 1, 2), ids("criteria_id", 1, 2), stored, after_id=0, rate=1.0)
+        got = sorted((r.response_id, r.evaluator_id, r.criteria_id) for r in made.collect())
+        plan = made._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert got == [(r, e, c) for r in (1, 2, 3) for e in (1, 2) for c in (1, 2) if (r, e, c) not in {(1, 1, 1), (2, 2, 1)}]
+    assert not re.search(r"hashpartitioning\(response_id#\w+, evaluator_id", plan)
+
+
 def test_bulk_dataset_sizes(spark):
     out = tempfile.mkdtemp(prefix="scorelens-bulk-")
     got = {r.table_name: r.rows for r in generate.build_dataset(spark, data_dir("sf0.001"), out, n_prompts=300, k_copies=12).collect()}
