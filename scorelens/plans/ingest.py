@@ -160,7 +160,10 @@ def run_ingest(spark: SparkSession, folder: str, state_dir: str) -> DataFrame:
         rest = rest.join(staged.select("submission_id").distinct(), "submission_id", "left_anti")
         winners = winners.select(*SUBMISSION, "home").unionByName(rest.select(*SUBMISSION, "home"))
     new_id = (F.lit(base) + F.col("submission_id")).cast("bigint").alias("evaluation_id")
-    winners.select(*SUBMISSION, new_id, "home").write.parquet(f"{stage}/added")
+    # Each partition's rows lie in one staged file, or one for every million ids. Otherwise every task would add a file to every partition.
+    tasks = spark.sparkContext.defaultParallelism
+    dealt = winners.select(*SUBMISSION, new_id, "home").repartition(tasks, "home", F.floor(F.col("submission_id") / 1_000_000))
+    dealt.write.parquet(f"{stage}/added")
     delivered.withColumn("run", F.lit(run)).write.parquet(f"{stage}/batches")
     spark.read.parquet(f"{stage}/batches").coalesce(1).write.mode("append").parquet(log_path)
     _apply(spark, folder, state_dir, run)

@@ -248,6 +248,15 @@ def test_refresh_includes_evaluations_that_arrive_between_runs(spark):
     assert same_rows(rows(final.collect()), rows(reports.model_performance_summary(spark, folder).collect()))
 
 
+def test_ingest_writes_one_file_per_batch(spark):
+    state = tempfile.mkdtemp(prefix="scorelens-ingest-")
+    ingest.run_ingest(spark, data_dir("sf0.01"), state)
+    batches = load_table(spark, data_dir("sf0.01"), "score_batches").select("batch_id").distinct().count()
+    assert len(spark.read.parquet(f"{state}/added").inputFiles()) <= batches
+    merged = spark.read.parquet(f"{state}/evaluations.parquet").inputFiles()
+    assert len([f for f in merged if "part=batch-" in f]) <= batches
+
+
 def test_ingest_gives_new_ids_after_evaluations_have_grown(spark):
     folder, evaluations = _small(spark)
     early = _grown(spark, folder, evaluations.where("evaluation_id <= 10"))
