@@ -135,23 +135,24 @@ class PersonalDataModel:
         return F.coalesce(bound(features(proposal), self.score) >= limit, F.lit(False))
 
 
-def train(docs: DataFrame, precision: float = 0.98, max_texts: int = 20_000, trees: int = 12) -> PersonalDataModel:
-    """A model of personal data learned from about ``max_texts`` different texts of ``docs``, drawn by a hash.
+def train(docs: DataFrame, precision: float = 0.98, trees: int = 12) -> PersonalDataModel:
+    """A model of personal data learned from all different texts of ``docs``.
 
     A kind of proposal without a threshold that keeps ``precision`` on held-out examples is never accepted. That is so for about fifty
     examples or fewer.
     """
-    share = min(1.0, max_texts / max(docs.count(), 1))
-    text = F.col("text").cast("string")
-    drawn = docs.select(text.alias("text")).filter(F.pmod(F.xxhash64("text"), F.lit(1_000_003)) < share * 1_000_003).distinct()
-    found = drawn.select("text", proposals(F.col("text")).alias("all"), base_spans(F.col("text")).alias("base")).filter(F.size("all") > 0)
+    texts = docs.select(F.col("text").cast("string").alias("text"))
+    held_out = (F.pmod(F.xxhash64("text", F.lit("held out")), F.lit(3)) == 0).alias("held_out")
+    found = texts.select(F.xxhash64("text").alias("text_key"), held_out, proposals(F.col("text")).alias("all"), base_spans(F.col("text")).alias("base"))
+    # Copies of a text count once. Only proposals are shuffled for that, not the texts.
+    found = found.filter(F.size("all") > 0).dropDuplicates(["text_key"])
     free = F.transform(apart(F.col("all"), F.col("base")), lambda p: F.struct(p["kind"], p["start"]))
-    each = found.select("text", free.alias("free"), F.explode("all").alias("p"))
+    each = found.select("held_out", free.alias("free"), F.explode("all").alias("p"))
     rows = each.select(
         F.col("p.kind").alias("kind"),
         (~F.array_contains("free", F.struct("p.kind", "p.start"))).cast("double").alias("label"),
         features(F.col("p")).alias("values"),
-        (F.pmod(F.xxhash64("text", F.lit("held out")), F.lit(3)) == 0).alias("held_out"),
+        "held_out",
     )
     rows = stored(rows, "personal-data-examples")
     learned = rows.filter("not held_out")

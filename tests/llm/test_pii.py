@@ -64,3 +64,14 @@ def test_trees_add_unusual_forms_and_no_plain_numbers(spark):
 def test_too_few_examples_confirm_nothing(spark):
     assert not train(documents(spark, [])).thresholds
     assert not train(documents(spark, odd_documents())).thresholds
+
+
+def test_rare_examples_in_a_large_corpus_all_count(spark):
+    draw = random.Random(7)
+    rows = []
+    for i in range(900):
+        number = "".join(draw.choices("0123456789", k=9))
+        own = f"order {number}" if i % 3 == 0 else f"+49 ({number[:3]}) 555-{number[3:7]}"
+        rows.append((i, f"{sentences(i, 3)} {own} {sentences(i + 1, 2)}", "xx", None, None))
+    plain = spark.range(100_000).selectExpr("concat('page ', id) AS text")
+    assert train(documents(spark, rows).select("text").union(plain)).thresholds
