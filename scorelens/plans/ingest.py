@@ -18,7 +18,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from scorelens.schema import EVALUATIONS, SCORE_MAX, SCORE_MIN
@@ -28,6 +28,8 @@ from scorelens.sources.writes import EVALUATION_KEY, assign_ids as _assign_ids,
 
 #: Added rows get ids above the next multiple of this, which leaves the source room for as many rows.
 ID_RANGE = 1 << 48
+#: Added rows that share a partition, about. Partitions then grow in number with the rows, not with the batches, which may be small.
+PARTITION_ROWS = 1_000_000
 REJECT_REASONS = ("score_range", "unknown_response", "unknown_evaluator", "unknown_criterion", "existing_key", "repeated_key")
 
 
@@ -42,7 +44,7 @@ def classify_submissions(
     """Each distinct submission with ``reason`` (null when it is to be added) and ``home``.
 
     ``earlier`` has submissions that were added before, with the partition (``home``) that holds each. They compete with the new ones
-    for their keys and are returned too. A new submission that wins takes over the home of the row that it replaces.
+    for their keys and are returned too. A new submission that wins takes over the home of the row that it replaces. Others have none yet.
 
     Pending batches are small next to evaluations and responses, so the large tables are only
     filtered by semi joins against the keys the batches name (the batch keys are the side Spark
@@ -70,9 +72,10 @@ def classify_submissions(
     subs = subs.withColumn("home", F.lit(None).cast("bigint"))
     if earlier is not None:
         subs = subs.unionByName(earlier.withColumn("reason", F.lit(None).cast("string")))
-    valid = subs.where(F.col("reason").isNull())
-    first = valid.groupBy(*EVALUATION_KEY).agg(F.min("submission_id").alias("_first"), F.min("home").alias("_home"))
-    subs = subs.join(first, list(EVALUATION_KEY), "left").withColumn("home", F.coalesce("home", "_home", "batch_id"))
+    # A window reads the checked submissions once; joining them with their own minimum would repeat all checks.
+    rivals = Window.partitionBy(*EVALUATION_KEY)
+    first_of = lambda column: F.min(F.when(F.col("reason").isNull(), F.col(column))).over(rivals)
+    subs = subs.withColumns({"_first": first_of("submission_id"), "_home": first_of("home")}).withColumn("home", F.coalesce("home", "_home"))
     subs = subs.withColumn(
         "reason",
         F.when(F.col("reason").isNull() & (F.col("submission_id") != F.col("_first")), "repeated_key").otherwise(
@@ -100,6 +103,18 @@ def merge_evaluations(spark: SparkSession, stored: DataFrame, added: DataFrame,
     fresh.unionByName(new).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("part").parquet(target)
 
 
+def _housed(winners: DataFrame, previous: DataFrame | None) -> DataFrame:
+    """``winners`` with a new partition as ``home`` where they have none: one for about every ``PARTITION_ROWS``, by increasing id."""
+    last = previous.agg(F.max("home")).first()[0] if previous is not None else None
+    new = winners.where(F.col("home").isNull())
+    found = new.agg(F.count("*").alias("n"), F.min("submission_id").alias("low"), F.max("submission_id").alias("high")).first()
+    parts = -(-found.n // PARTITION_ROWS)
+    low = found.low or 0
+    place = F.floor((F.col("submission_id") - low) / ((found.high or 0) - low + 1) * parts)
+    place = F.least(F.coalesce(place, F.lit(0)), F.lit(max(parts - 1, 0)))
+    return winners.withColumn("home", F.coalesce("home", F.lit((last or 0) + 1) + place).cast("bigint"))
+
+
 SUBMISSION = ("submission_id", "batch_id", *EVALUATION_KEY, "score", "comments", "evaluated_at", "received_at")
 
 
@@ -153,7 +168,7 @@ def run_ingest(spark: SparkSession, folder: str, state_dir: str) -> DataFrame:
     else:
         top = evaluations.agg(F.max("evaluation_id")).first()[0] or 0
         base = (top // ID_RANGE + 1) * ID_RANGE
-    winners = staged.where(F.col("reason").isNull())
+    winners = _housed(staged.where(F.col("reason").isNull()), previous)
     if previous is not None:
         # Partitions are replaced as a whole, so the rows that share one with a winner are written again.
         rest = previous.join(winners.select("home").distinct(), "home", "left_semi")

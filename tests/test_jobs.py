@@ -257,6 +257,24 @@ def test_ingest_writes_one_file_per_batch(spark):
     assert len([f for f in merged if "part=batch-" in f]) <= batches
 
 
+def test_ingest_partitions_grow_with_rows_not_with_batches(spark, monkeypatch):
+    folder, _ = _small(spark)
+    many = tempfile.mkdtemp(prefix="scorelens-batches-")
+    for name in ("ai_responses", "evaluators", "evaluation_criteria", "evaluations"):
+        load_table(spark, folder, name).write.parquet(table_path(many, name))
+    # 24 submissions for as many keys, each in a batch of its own.
+    sent = [(i + 1, i + 1, 1 + i % 2, 1 + i // 2, 2, d(7), None, T0, T0) for i in range(24)]
+    spark.createDataFrame(sent, load_table(spark, folder, "score_batches").schema).write.parquet(table_path(many, "score_batches"))
+    for size, parts in ((1_000_000, 1), (10, 3)):
+        monkeypatch.setattr(ingest, "PARTITION_ROWS", size)
+        state = tempfile.mkdtemp(prefix="scorelens-ingest-")
+        assert sorted(r.submission_id for r in ingest.run_ingest(spark, many, state).collect()) == list(range(1, 25))
+        homes = spark.read.parquet(f"{state}/added").groupBy("home").count().collect()
+        assert [r["count"] for r in homes] == [24 // parts] * parts
+        merged = spark.read.parquet(f"{state}/evaluations.parquet")
+        assert merged.count() == 36 and merged.select("part").distinct().count() == parts + 1
+
+
 def test_ingest_gives_new_ids_after_evaluations_have_grown(spark):
     folder, evaluations = _small(spark)
     early = _grown(spark, folder, evaluations.where("evaluation_id <= 10"))
