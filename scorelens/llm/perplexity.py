@@ -2,11 +2,15 @@
 
 The model predicts each word of a text from the two words before it. It is trained on trusted text only. Words are
 hashed to 32 bits, and a run of up to three words is held in two columns: ``head`` has all words but the last (0 if there are none)
-and ``last`` the last one. All counts, discounts and interpolation weights come from joins and aggregations over the table of
-distinct runs, which are dealt by run and grow with the trusted text.
+and ``last`` the last one.
 
 The logarithm of a word's probability is a sum with one term for each run that ends there or serves as history,
-and runs that the model has not seen add nothing. So one join of the texts' runs with the table of terms scores every text.
+and runs that the model has not seen add nothing. All runs around one position share its middle word. So the runs of three words are dealt by that
+word, from trusted and other texts alike. Each part of them then holds all that its share of the model is made of and all that this share is to
+score, and the model is never stored. Words with too many runs for one part are dealt by the word before them as well.
+
+There are far more runs than the texts have bytes. They are therefore packed, and dealt in several passes over the texts, each of which
+frees its disk space before the next one starts.
 
 Word order alone does not tell a page that repeats one common word from prose, since common words are likely anywhere. Texts are
 therefore scored as collections of runs: the i-th occurrence of the same three words in a text costs another log(i).
@@ -15,21 +19,28 @@ therefore scored as collections of runs: the i-th occurrence of the same three w
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scorelens.llm.steps import limit_batches, stored
+from scorelens.llm.steps import freed_shuffles, limit_batches, stored
 from scorelens.llm.tokens import slices, texts_of
 
-ORDER = 3
 #: Stands before the first word of a text and after the last.
 EDGE = 1
 WORD_MASK = (1 << 32) - 1
 #: Tables of more rows (about 120 bytes each in memory) are joined by shuffling both sides instead of being sent to every executor.
 MAX_BROADCAST_ROWS = 1_000_000
+#: Passes over the texts. Each needs disk space for its share of the runs only.
+PASSES = 4
+#: Runs that a part should hold, about 100 bytes each in memory, and parts of a pass at least.
+PART_RUNS = 3_000_000
+MIN_PARTS = 8
+#: Words that a task packs at a time.
+BLOCK_WORDS = 2_000_000
 
 # White space is 0, signs are 1, and letters, digits and everything beyond ASCII are 2.
 _KIND = np.array([2 if c > 127 or chr(c).isalnum() or c == 95 else int(c > 32) for c in range(256)], dtype=np.int8)
@@ -75,37 +86,11 @@ def runs(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return head[new], last[new], np.diff(new, append=len(head))
 
 
-def shares(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """``head``, ``last`` and share of the distinct runs of one to three words of ``text``.
-
-    A share is a count divided by the number of predicted words. The run without words has the cost of repeated runs.
-    """
-    head, last, n = runs(text)
-    if not len(n):
-        return head, last, n.astype(float)
-    total = n.sum()
-    logs = np.concatenate([[0.0], np.cumsum(np.log(np.arange(1, n.max() + 1)))])
-    # Each pair of words ends one run of three, but for the two edges at the start.
-    pair, of_pair = np.unique(np.append(((head & WORD_MASK) << 32) | last, (EDGE << 32) | EDGE), return_inverse=True)
-    word, of_word = np.unique(last, return_inverse=True)
-    zeros = np.zeros(len(word) + 1, dtype=np.int64)
-    return (
-        np.concatenate([head, (pair >> 32) & WORD_MASK, zeros]),
-        np.concatenate([last, pair & WORD_MASK, word, [0]]),
-        np.concatenate([n, np.bincount(of_pair, np.append(n, 1)), np.bincount(of_word, n), [logs[n].sum()]]) / total,
-    )
-
-
-def _taken(batches: Iterator[pa.RecordBatch], take, number: pa.DataType) -> Iterator[pa.RecordBatch]:
-    """``text_key`` and what ``take`` finds in each text, one row per run."""
+def _taken(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The distinct runs of three words of each text, one per row."""
     for batch in slices(batches):
-        found = [take(t) for t in texts_of(batch)]
-        key = np.repeat(batch.column("text_key").to_numpy(), [len(n) for *_, n in found])
-        if len(key):
-            head, last, n = (np.concatenate(x) for x in zip(*found))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(key), pa.array(head), pa.array(last), pa.array(n, number)], names=["text_key", "head", "last", "n"]
-            )
+        head, last, n = (np.concatenate(x) for x in zip(*map(runs, texts_of(batch))))
+        yield pa.RecordBatch.from_arrays([pa.array(head), pa.array(last), pa.array(n)], names=["head", "last", "n"])
 
 
 def _sized(df: DataFrame) -> DataFrame:
@@ -113,13 +98,261 @@ def _sized(df: DataFrame) -> DataFrame:
     return F.broadcast(df) if df.count() <= MAX_BROADCAST_ROWS else df
 
 
-def _discounts(counts: DataFrame) -> list[float]:
-    """Discounts of sequences seen once, twice, and more often, from how many were seen 1 to 4 times."""
-    n = {r.n: r.k for r in counts.filter("n <= 4").groupBy("n").agg(F.count("*").alias("k")).collect()}
-    n1, n2, n3, n4 = (n.get(i, 0) for i in (1, 2, 3, 4))
+class Rates(NamedTuple):
+    """What all parts of the model share: discounts of runs of one to three words, how many pairs of words there are, and
+    the logarithm of an unknown word's probability."""
+
+    discounts: list[np.ndarray]
+    pairs: int
+    unknown: float
+
+
+class ShorterRuns(NamedTuple):
+    """``pairs`` (``pair``, and ``n`` different words before it) and ``words`` (``word``, ``n``) of the trusted text."""
+
+    pairs: DataFrame
+    words: DataFrame
+    rates: Rates
+
+
+class Deal(NamedTuple):
+    """How runs are dealt: ``parts`` in each pass, and the middle words (sorted) that are spread over several ``shares``."""
+
+    parts: int
+    frequent: np.ndarray
+    shares: np.ndarray
+
+
+def _discounts(n1: int, n2: int, n3: int, n4: int) -> np.ndarray:
+    """Discounts of sequences seen never, once, twice, and more often, from how many were seen 1 to 4 times."""
     y = n1 / (n1 + 2 * n2) if n1 else 0.5
     raw = [i - (i + 1) * y * b / a if a else i / 2 for i, a, b in ((1, n1, n2), (2, n2, n3), (3, n3, n4))]
-    return [min(max(d, 0.1), i - 0.05) for i, d in enumerate(raw, 1)]
+    return np.array([0.0] + [min(max(d, 0.1), i - 0.05) for i, d in enumerate(raw, 1)])
+
+
+def _shorter_runs(counts: DataFrame) -> ShorterRuns:
+    """Pairs and single words of the trusted text, from its runs of three words (``head``, ``last``, ``n``), which may repeat."""
+    seen = lambda: [F.count_if(F.col("n") == i).alias(f"n{i}") for i in (1, 2, 3, 4)]
+    pair = F.shiftleft(F.col("head").bitwiseAND(WORD_MASK), 32).bitwiseOR(F.col("last")).alias("pair")
+    triples = counts.select(pair, "head", "n").repartition("pair").groupBy("pair", "head").agg(F.sum("n").alias("n"))
+    pairs = stored(triples.groupBy("pair").agg(F.count("*").alias("n"), *seen()), "word-pairs")
+    word = F.col("pair").bitwiseAND(WORD_MASK).alias("word")
+    words = stored(pairs.groupBy(word).agg(F.count("*").alias("n")), "words")
+    top = pairs.agg(*[F.coalesce(F.sum(f"n{i}"), F.lit(0)) for i in (1, 2, 3, 4)]).first()
+    n1, n2, *_ = low = words.agg(*seen()).first()
+    known, total = words.count(), pairs.count()
+    discounts = [_discounts(*low), _discounts(*pairs.agg(*seen()).first()), _discounts(*top)]
+    left = discounts[0][1:] @ [n1, n2, known - n1 - n2]
+    unknown = float(np.log((left / total if total else 1.0) / (known + 1)))
+    return ShorterRuns(pairs.select("pair", "n"), _sized(words), Rates(discounts, total, unknown))
+
+
+def _deal(model: ShorterRuns, size: int) -> Deal:
+    """A deal of about ``size`` runs of three words."""
+    parts = max(MIN_PARTS, -(-size // (PART_RUNS * PASSES)))
+    most = PART_RUNS // 4
+    runs_of = model.pairs.groupBy(F.shiftrightunsigned("pair", 32).alias("word")).agg(F.sum("n").alias("n"))
+    # At most one word for every ``most`` runs.
+    found = sorted((r.word, min(parts, r.n // most + 1)) for r in runs_of.filter(F.col("n") > most).collect())
+    return Deal(parts, np.array([w for w, _ in found], dtype=np.int64), np.array([k for _, k in found], dtype=np.int64))
+
+
+#: A row for a part is a pair of words, with how often it and its last word count, or a block of runs with ``n`` texts. A pair without a last word is a word.
+BLOCK = "part int, kind int, pair bigint, n bigint, n_last bigint, data binary"
+PAIR, TRUSTED, OTHER = range(3)
+
+
+def _parts(model: ShorterRuns, blocks: DataFrame, deal: Deal, i: int) -> DataFrame:
+    """The rows of pass ``i``, one part in each partition: first pairs and words, then trusted blocks, then others."""
+    spark = blocks.sparkSession
+    # Only the pairs and words of this pass are joined.
+    own = lambda df, word: df.withColumn("word", word).filter(F.col("word") % PASSES == i)
+    last = model.words.select(F.col("word").alias("last"), F.col("n").alias("n_last"))
+    pairs = own(model.pairs, F.shiftrightunsigned("pair", 32)).withColumn("last", F.col("pair").bitwiseAND(WORD_MASK))
+    pairs = pairs.join(last, "last").select("word", "pair", "n", "n_last")
+    words = own(model.words, F.col("word")).select("word", F.shiftleft("word", 32).alias("pair"), F.lit(0).cast("bigint").alias("n"), F.col("n").alias("n_last"))
+    rows, share = pairs.union(words), F.lit(0)
+    if len(deal.frequent):
+        spread = spark.createDataFrame(list(zip(deal.frequent.tolist(), deal.shares.tolist())), "word bigint, shares bigint")
+        rows = rows.join(F.broadcast(spread), "word", "left")
+        share = F.explode(F.sequence(F.lit(0), F.coalesce("shares", F.lit(1)) - 1))
+    rows = rows.select("*", share.alias("share")).select(
+        ((F.floor(F.col("word") / PASSES) + F.col("share")) % deal.parts).cast("int").alias("part"),
+        F.lit(PAIR).alias("kind"), "pair", "n", "n_last", F.lit(None).cast("binary").alias("data"),
+    )
+    return rows.union(blocks).repartitionById(deal.parts, "part").sortWithinPartitions("kind")
+
+
+def _packed(line: np.ndarray, middle: np.ndarray, text: np.ndarray, keys: np.ndarray, trusted: np.ndarray, deal: Deal) -> Iterator[pa.RecordBatch]:
+    """Blocks of the runs around the places ``middle`` of ``line``, with the ascending numbers of their texts in ``keys`` and ``trusted``."""
+    run = np.stack([line[middle - 1], line[middle], line[middle + 1]])
+    to = (run[1] // np.uint32(PASSES)).astype(np.int64)
+    if len(deal.frequent):
+        at = np.minimum(np.searchsorted(deal.frequent, run[1]), len(deal.frequent) - 1)
+        spread = np.flatnonzero(deal.frequent[at] == run[1])
+        to[spread] += (run[0, spread].astype(np.uint64) * _ODD >> np.uint64(33)).astype(np.int64) % deal.shares[at[spread]]
+    to = to % deal.parts * 2 + ~trusted[text]
+    order = np.argsort(to.astype(np.min_scalar_type(2 * deal.parts)), kind="stable")
+    run, text, to = run[:, order], text[order], to[order]
+    cuts = np.flatnonzero(np.diff(to, prepend=-1))
+    rows = []
+    for start, end in zip(cuts, np.append(cuts[1:], len(to))):
+        first = np.flatnonzero(np.diff(text[start:end], prepend=-1))
+        sizes = np.diff(first, append=end - start).astype(np.uint32)
+        data = pa.compress(run[:, start:end].tobytes(), codec="zstd", asbytes=True)
+        rows.append((to[start], len(first), keys[text[start + first]].tobytes() + sizes.tobytes() + data))
+    to, n, data = zip(*rows) if rows else ((), (), ())
+    to = np.array(to, dtype=np.int32)
+    none = pa.nulls(len(to), pa.int64())
+    columns = [pa.array(to // 2), pa.array(TRUSTED + to % 2), none, pa.array(n, pa.int64()), none, pa.array(data, pa.binary())]
+    yield pa.RecordBatch.from_arrays(columns, names=["part", "kind", "pair", "n", "n_last", "data"])
+
+
+def _text_blocks(batches: Iterator[pa.RecordBatch], deal: Deal, i: int) -> Iterator[pa.RecordBatch]:
+    """Blocks of pass ``i`` with the runs of three words of all texts (``text_key``, ``text``, ``trusted``)."""
+
+    def packed() -> Iterator[pa.RecordBatch]:
+        edges = np.array([EDGE, EDGE, EDGE], dtype=np.uint32)
+        line = np.concatenate([x for own in found for x in (edges[:2], own, edges[:1])])
+        ends = np.cumsum([len(own) + 3 for own in found])
+        # The first and last words of a text's line are in the middle of no run.
+        inner = line % np.uint32(PASSES) == i
+        inner[ends - 1] = inner[np.append(0, ends[:-1])] = False
+        middle = np.flatnonzero(inner)
+        yield from _packed(line, middle, np.searchsorted(ends, middle, side="right"), np.array(keys), np.array(trusted), deal)
+
+    found, keys, trusted, size = [], [], [], 0
+    for batch in slices(batches):
+        for key, text, good in zip(batch.column("text_key").to_pylist(), texts_of(batch), batch.column("trusted").to_pylist()):
+            own = words(text).astype(np.uint32)
+            if len(own):
+                found.append(own)
+                keys.append(key)
+                trusted.append(good)
+                size += len(own)
+            if size >= BLOCK_WORDS:
+                yield from packed()
+                found, keys, trusted, size = [], [], [], 0
+    if found:
+        yield from packed()
+
+
+def _opened(n: int, data: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Keys of the ``n`` texts of a block, their numbers of runs, and the runs."""
+    keys, sizes = np.frombuffer(data, np.int64, n), np.frombuffer(data, np.uint32, n, 8 * n)
+    size = int(sizes.sum())
+    run = pa.decompress(data[12 * n :], decompressed_size=12 * size, codec="zstd", asbytes=True)
+    return keys, sizes, np.frombuffer(run, np.uint32).reshape(3, size).astype(np.uint64)
+
+
+_SHIFT, _LOW, _END = np.uint64(32), np.uint64(WORD_MASK), np.uint64(2**64 - 1)
+
+
+def _find(keys: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """Where ``wanted`` are in the sorted ``keys``, which end with ``_END``. That is also where missing ones are."""
+    at = np.searchsorted(keys, wanted)
+    return np.where(keys[at] == wanted, at, len(keys) - 1)
+
+
+def _spare(group: np.ndarray, n: np.ndarray, discounts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For sorted groups of runs with one history: their starts, and for each run its history's total count and spare share (logarithm)."""
+    start = np.flatnonzero(np.append(True, group[1:] != group[:-1])[: len(group)])
+    if not len(start):
+        return start, np.zeros(0), np.zeros(0)
+    size = np.diff(start, append=len(group))
+    total = np.add.reduceat(n, start)
+    spare = np.log(np.add.reduceat(discounts[np.minimum(n, 3)], start) / total)
+    return start, np.repeat(total, size), np.repeat(spare, size)
+
+
+class _Model:
+    """One part of the model: sorted keys and terms of its words, pairs, runs of three words and their histories."""
+
+    def __init__(self, pairs: np.ndarray, learned: list[np.ndarray], rates: Rates):
+        d1, d2, d3 = rates.discounts
+        pair, n, n_last = pairs[:, np.argsort(pairs[0].astype(np.uint64))]
+        log_p = np.log((n_last - d1[np.minimum(n_last, 3)]) / max(rates.pairs, 1) + np.exp(rates.unknown))
+        pair, single = pair.astype(np.uint64), n == 0
+        self.words = np.append(pair[single] >> _SHIFT, _END)
+        self.word_terms = np.append(log_p[single] - rates.unknown, 0.0)
+        pair, n, log_p = pair[~single], n[~single], log_p[~single]
+        self.pairs = np.append(pair, _END)
+        middle = _find(self.words, pair >> _SHIFT)
+        start, total, spare = _spare(middle, n, d2)
+        self.word_spares = np.zeros(len(self.words))
+        self.word_spares[middle[start]] = spare[start]
+        rest = spare + log_p
+        log_p = np.log((n - d2[np.minimum(n, 3)]) / total + np.exp(rest))
+        self.pair_terms = np.append(log_p - rest, 0.0)
+
+        # Pairs are numbered in the order of their words, so runs sorted by first word and pair are sorted by history too.
+        keys = [(a << _SHIFT) | _find(self.pairs, (b << _SHIFT) | c).astype(np.uint64) for a, b, c in learned]
+        run, n = np.unique(np.concatenate([np.zeros(0, np.uint64), *keys]), return_counts=True)
+        at = (run & _LOW).astype(np.int64)
+        history = (run >> _SHIFT << _SHIFT) | middle[at].astype(np.uint64)
+        start, total, spare = _spare(history, n, d3)
+        rest = spare + log_p[at]
+        self.runs = np.append(run, _END)
+        self.run_terms = np.append(np.log((n - d3[np.minimum(n, 3)]) / total + np.exp(rest)) - rest, 0.0)
+        self.histories = np.append(history[start], _END)
+        self.spares = np.append(spare[start], 0.0)
+
+    def terms(self, a: np.ndarray, b: np.ndarray, c: np.ndarray) -> np.ndarray:
+        """Sum of the terms of each run abc, its parts ab and bc, and b.
+
+        The term of c alone is counted where c is in the middle. Over a text this is the same, as it ends with an edge and starts with one.
+        """
+        word, pair = _find(self.words, b), _find(self.pairs, (b << _SHIFT) | c)
+        run = _find(self.runs, (a << _SHIFT) | pair.astype(np.uint64))
+        history = _find(self.histories, (a << _SHIFT) | word.astype(np.uint64))
+        return self.word_terms[word] + self.word_spares[word] + self.pair_terms[pair] + self.run_terms[run] + self.spares[history]
+
+    def table(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """``head``, ``last`` and ``term`` of all runs and histories."""
+        word, pair, run, history = self.words[:-1], self.pairs[:-1], self.runs[:-1], self.histories[:-1]
+        own, low = self.pairs[run & _LOW], lambda x: x & _LOW
+        head = [0 * word, 0 * word, pair >> _SHIFT, (run >> _SHIFT << _SHIFT) | (own >> _SHIFT), history >> _SHIFT]
+        last = [word, word, low(pair), low(own), self.words[low(history)]]
+        term = [self.word_terms, self.word_spares, self.pair_terms, self.run_terms, self.spares]
+        return np.concatenate(head).astype(np.int64), np.concatenate(last).astype(np.int64), np.concatenate([t[:-1] for t in term])
+
+
+def _modelled(batches: Iterator[pa.RecordBatch], rates: Rates) -> Iterator[tuple[_Model, tuple]]:
+    """The part of the model that a partition holds, with each of its blocks. Only trusted blocks are held in memory together."""
+    pairs, learned, model = [np.zeros((3, 0), np.int64)], [], None
+    for batch in batches:
+        kind = batch.column("kind").to_numpy()
+        n = int((kind == PAIR).sum())
+        if n:
+            pairs.append(np.stack([batch.column(c).slice(0, n).to_numpy() for c in ("pair", "n", "n_last")]))
+        for i in range(n, len(kind)):
+            block = _opened(batch.column("n")[i].as_py(), batch.column("data")[i].as_py())
+            if kind[i] == TRUSTED:
+                learned.append(block)
+                continue
+            if model is None:
+                model = _Model(np.concatenate(pairs, axis=1), [run for *_, run in learned], rates)
+                yield from ((model, own) for own in learned)
+                learned = []
+            yield model, block
+    if model is None:
+        model = _Model(np.concatenate(pairs, axis=1), [run for *_, run in learned], rates)
+        yield from ((model, own) for own in learned)
+
+
+def _scored(batches: Iterator[pa.RecordBatch], rates: Rates) -> Iterator[pa.RecordBatch]:
+    """Sum of terms, less the cost of repeated runs, and number of runs of each text in each block."""
+    for model, (keys, sizes, (a, b, c)) in _modelled(batches, rates):
+        text = np.repeat(np.arange(len(keys), dtype=np.uint64), sizes)
+        total = np.bincount(text.astype(np.int64), model.terms(a, b, c), len(keys))
+        # The same run in the same text has the same key: 22 bits for the text, 42 of a hash of the run.
+        key = (((b << _SHIFT) | c) * _ODD ^ a) * _PLACE[0]
+        key = np.sort((text << np.uint64(42)) | ((key ^ (key >> _SHIFT)) * _ODD >> np.uint64(22)))
+        start = np.flatnonzero(np.append(True, key[1:] != key[:-1]))
+        n = np.diff(start, append=len(key))
+        logs = np.concatenate([[0.0], np.cumsum(np.log(np.arange(1, n.max() + 1)))])
+        total -= np.bincount((key[start] >> np.uint64(42)).astype(np.int64), logs[n], len(keys))
+        yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(total), pa.array(sizes.astype(np.int64))], names=["text_key", "total", "n"])
 
 
 def kneser_ney(counts: DataFrame) -> tuple[DataFrame, float]:
@@ -130,35 +363,29 @@ def kneser_ney(counts: DataFrame) -> tuple[DataFrame, float]:
     of the runs abc, ab, bc, b (as history) and c. A run may have two terms, as history and as a run of its own. All words never seen share
     the probability of one unknown word.
     """
-    suffix = {k: [F.col("head").bitwiseAND(WORD_MASK if k == 3 else 0).alias("head"), "last"] for k in (2, 3)}
-    levels = {ORDER: counts}
-    for k in range(ORDER - 1, 0, -1):
-        levels[k] = stored(levels[k + 1].groupBy(*suffix[k + 1]).agg(F.count("*").alias("n")), "word-counts")
-    known = levels[1].agg(F.count("*").alias("words"), F.sum("n").alias("total")).first()
-    terms, lower, unknown = [], None, 0.0
-    for k in range(1, ORDER + 1):
-        d1, d2, d3 = _discounts(levels[k])
-        discount = F.when(F.col("n") == 1, d1).when(F.col("n") == 2, d2).otherwise(d3)
-        if lower is None:
-            left = levels[k].agg(F.sum(discount)).first()[0]
-            spare = left / known.total if known.words else 1.0
-            unknown = float(np.log(spare / (known.words + 1)))
-            own = levels[k].select("*", F.lit(known.total).alias("total"), F.lit(unknown).alias("rest"))
-        else:
-            before = [F.shiftrightunsigned("head", 32).alias("h"), F.col("head").bitwiseAND(WORD_MASK).alias("l")]
-            after = levels[k].groupBy(*before).agg(F.sum("n").alias("total"), F.sum(discount).alias("left"))
-            after = stored(after.select("h", "l", "total", F.log(F.col("left") / F.col("total")).alias("spare")), "word-histories")
-            terms.append(after.select(F.col("h").alias("head"), F.col("l").alias("last"), F.col("spare").alias("term")))
-            short = lower.select(F.col("head").alias("sh"), F.col("last").alias("sl"), "log_p")
-            own = levels[k].select("*", *before, suffix[k][0].alias("sh"), F.col("last").alias("sl"))
-            own = own.join(_sized(after), ["h", "l"]).join(_sized(short), ["sh", "sl"])
-            own = own.withColumn("rest", F.col("spare") + F.col("log_p"))
-        log_p = F.log((F.col("n") - discount) / F.col("total") + F.exp("rest"))
-        lower = stored(own.select("head", "last", log_p.alias("log_p"), (log_p - F.col("rest")).alias("term")), "word-probabilities")
-        terms.append(lower.select("head", "last", "term"))
-    for more in terms[1:]:
-        terms[0] = terms[0].union(more)
-    return terms[0], unknown
+    model = _shorter_runs(counts)
+    rates = model.rates
+    deal = _deal(model, rates.pairs)
+
+    def blocks(batches: Iterator[pa.RecordBatch], i: int) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            head, last, n = (batch.column(c).to_numpy() for c in ("head", "last", "n"))
+            own = (head & WORD_MASK) % PASSES == i
+            line = np.repeat(np.stack([head >> 32, head & WORD_MASK, last], axis=1)[own].astype(np.uint32), n[own], axis=0).ravel()
+            middle = np.arange(1, len(line), 3)
+            yield from _packed(line, middle, np.zeros(len(middle), np.int64), np.zeros(1, np.int64), np.ones(1, bool), deal)
+
+    def table(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for model_part, _ in list(_modelled(batches, rates))[:1]:
+            yield pa.RecordBatch.from_arrays([pa.array(x) for x in model_part.table()], names=["head", "last", "term"])
+
+    terms = None
+    for i in range(PASSES):
+        own = _parts(model, counts.select("head", "last", "n").mapInArrow(lambda b, i=i: blocks(b, i), BLOCK), deal, i)
+        own = own.mapInArrow(table, "head bigint, last bigint, term double")
+        terms = own if terms is None else terms.union(own)
+    # Frequent words are in several parts.
+    return terms.distinct(), rates.unknown
 
 
 def text_perplexity(docs: DataFrame, trusted: Column) -> DataFrame:
@@ -179,21 +406,23 @@ def text_perplexity(docs: DataFrame, trusted: Column) -> DataFrame:
         text.alias("text"),
         F.xxhash64(text).alias("text_key"),
     )
-    learned = rows.filter("trusted").select("text_key", "text").mapInArrow(
-        lambda b: _taken(b, runs, pa.int64()), "text_key bigint, head bigint, last bigint, n bigint"
-    )
-    terms, unknown = kneser_ney(stored(learned.groupBy("head", "last").agg(F.sum("n").alias("n")), "word-counts"))
-    run_key = F.xxhash64("head", "last").alias("run_key")
-    repeats = docs.sparkSession.range(1).select(F.lit(0).cast("bigint").alias("head"), F.lit(0).cast("bigint").alias("last"), F.lit(-1.0).alias("term"))
-    terms = _sized(stored(terms.union(repeats).select(run_key, "term"), "word-terms"))
-    found = rows.select("text_key", "text").mapInArrow(
-        lambda b: _taken(b, shares, pa.float64()), "text_key bigint, head bigint, last bigint, n double"
-    )
-    is_text = ((F.col("head") == 0) & (F.col("last") == 0)).alias("is_text")
-    each = found.select("text_key", run_key, "n", is_text).join(terms, "run_key")
-    # Rows with the same text add up under one key, so their sum is divided by their number.
-    mean = F.sum(F.col("n") * F.col("term")) / F.count_if("is_text")
-    scores = stored(each.groupBy("text_key").agg(F.exp(-mean - unknown).alias("perplexity")), "text-scores")
+    learned = rows.filter("trusted").select("text").mapInArrow(_taken, "head bigint, last bigint, n bigint")
+    with freed_shuffles(docs.sparkSession):
+        model = _shorter_runs(learned)
+        rates = model.rates
+        size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+        # A word and the space after it take about five bytes.
+        deal = _deal(model, size // 5)
+        sums = []
+        for i in range(PASSES):
+            blocks = rows.select("text_key", "text", "trusted").mapInArrow(lambda b, i=i: _text_blocks(b, deal, i), BLOCK)
+            scored = _parts(model, blocks, deal, i).mapInArrow(lambda b: _scored(b, rates), "text_key bigint, total double, n bigint")
+            sums.append(stored(scored.groupBy("text_key").agg(F.sum("total").alias("total"), F.sum("n").alias("n")), "text-sums"))
+        for more in sums[1:]:
+            sums[0] = sums[0].union(more)
+        # Rows with the same text add up under one key, in both sums alike.
+        mean = F.sum("total") / F.sum("n")
+        scores = stored(sums[0].groupBy("text_key").agg(F.exp(-mean - rates.unknown).alias("perplexity")), "text-scores")
     return rows.join(_sized(scores), "text_key", "left").select("doc_id", "lang", "held_out", "perplexity")
 
 
